@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Double-quoted strings (with backslash escapes) and parenthesized comments.
-QUOTED_OR_COMMENT = r'"(?:[^"\\]|\\.)*"|\([^)]*\)'
+QUOTED_OR_COMMENT = r'(?s)"(?:[^"\\]|\\.)*"|\([^)]*\)'
 
 # Characters allowed in the local part of an address (note U+2019, not ').
 LOCAL_PART = r"[a-zA-Z0-9.!#$%&’*+/=?^_`{|}~-]+"
@@ -50,9 +50,10 @@ def address_items(raw: Column) -> Column:
     items are reduced to ``x``. NULL stays NULL.
     """
     text = F.regexp_replace(raw, QUOTED_OR_COMMENT, "")
-    text = F.regexp_replace(text, " *, *", ",")
-    text = F.regexp_replace(text, ",{2,}", ",")
-    text = F.regexp_replace(F.trim(text), r"^,|,\z", "")
+    # A run of spaces and commas holding a comma separates two items.
+    text = F.regexp_replace(text, "[ ,]*,[ ,]*", ",")
+    # Spaces and a separator at either end belong to no item.
+    text = F.regexp_replace(text, r"^[ ,]+|[ ,]+\z", "")
     return F.regexp_replace(
         text, _ITEM_START + r"[^,:;]*<([^<>,]*)>" + _ITEM_END, "$1"
     )

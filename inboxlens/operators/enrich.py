@@ -16,6 +16,20 @@ from inboxlens.functions.addresses import address_hosts, normalized_addresses, s
 from inboxlens.schemas import DERIVED_COLUMNS, EMAIL_COLUMNS, EXPORT_ROLES, ROLES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    A scan of one unsplittable file runs as a single task, so CPU-heavy
+    parsing would use one core. A round-robin repartition costs one shuffle
+    of the input; inputs with at least as many partitions as cores (every
+    large table) are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_addresses(emails: DataFrame, roles: Iterable[str] = ROLES) -> DataFrame:
     """Replace ``<role>_addr``, ``<role>_host`` and ``<role>_2ld`` for ``roles``.
 
@@ -24,7 +38,7 @@ def with_addresses(emails: DataFrame, roles: Iterable[str] = ROLES) -> DataFrame
     """
     roles = list(roles)
     addrs = {f"{r}_addr": normalized_addresses(F.col(f"raw_{r}")) for r in roles}
-    step = emails.withColumns(addrs)
+    step = spread(emails).withColumns(addrs)
     hosts = {f"{r}_host": address_hosts(F.col(f"{r}_addr")) for r in roles}
     step = step.withColumns(hosts)
     slds = {f"{r}_2ld": second_level_domains(F.col(f"{r}_host")) for r in roles}

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from inboxlens.functions.messages import DIGITS, DECIMAL_INTEGER, first_header, join_labels, json_long
 from inboxlens.schemas import BASE_COLUMNS, DERIVED_COLUMNS, HEADER_NAMES, MESSAGE_COLUMNS
 
-_HEADERS = F.col("payload").getField("headers")
+def _headers():
+    return F.col("payload").getField("headers")
 
 
 def extract_headers(messages: DataFrame) -> DataFrame:
@@ -21,13 +22,13 @@ def extract_headers(messages: DataFrame) -> DataFrame:
     return messages.select(
         "id",
         "landed_at",
-        first_header(_HEADERS, "From").alias("h_from"),
-        first_header(_HEADERS, "To").alias("h_to"),
-        first_header(_HEADERS, "Cc").alias("h_cc"),
-        first_header(_HEADERS, "Bcc").alias("h_bcc"),
-        first_header(_HEADERS, "Subject").alias("h_subject"),
-        first_header(_HEADERS, "Delivered-To").alias("h_delivered_to"),
-        first_header(_HEADERS, "Reply-To").alias("h_reply_to"),
+        first_header(_headers(), "From").alias("h_from"),
+        first_header(_headers(), "To").alias("h_to"),
+        first_header(_headers(), "Cc").alias("h_cc"),
+        first_header(_headers(), "Bcc").alias("h_bcc"),
+        first_header(_headers(), "Subject").alias("h_subject"),
+        first_header(_headers(), "Delivered-To").alias("h_delivered_to"),
+        first_header(_headers(), "Reply-To").alias("h_reply_to"),
     )
 
 
@@ -37,14 +38,14 @@ def flat_columns() -> list:
         F.col("id").alias("msg_id"),
         F.col("threadId").alias("thread_id"),
         join_labels(F.col("labelIds")).alias("label_ids"),
-        first_header(_HEADERS, HEADER_NAMES["from"]).alias("raw_from"),
-        first_header(_HEADERS, HEADER_NAMES["to"]).alias("raw_to"),
-        first_header(_HEADERS, HEADER_NAMES["cc"]).alias("raw_cc"),
-        first_header(_HEADERS, HEADER_NAMES["bcc"]).alias("raw_bcc"),
-        first_header(_HEADERS, HEADER_NAMES["delivered_to"]).alias("raw_delivered_to"),
-        first_header(_HEADERS, HEADER_NAMES["reply_to"]).alias("raw_reply_to"),
+        first_header(_headers(), HEADER_NAMES["from"]).alias("raw_from"),
+        first_header(_headers(), HEADER_NAMES["to"]).alias("raw_to"),
+        first_header(_headers(), HEADER_NAMES["cc"]).alias("raw_cc"),
+        first_header(_headers(), HEADER_NAMES["bcc"]).alias("raw_bcc"),
+        first_header(_headers(), HEADER_NAMES["delivered_to"]).alias("raw_delivered_to"),
+        first_header(_headers(), HEADER_NAMES["reply_to"]).alias("raw_reply_to"),
         json_long(F.col("internalDate")).alias("date_ts"),
-        first_header(_HEADERS, HEADER_NAMES["subject"]).alias("raw_subject"),
+        first_header(_headers(), HEADER_NAMES["subject"]).alias("raw_subject"),
         F.col("sizeEstimate").cast("long").alias("size_est"),
         json_long(F.col("historyId")).alias("history_id"),
     ]
@@ -89,7 +90,7 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     and ``bad_history_id`` that applies. Records without problems are absent.
     """
     checks = F.array(
-        F.when(_HEADERS.isNull(), F.lit("no_headers")),
+        F.when(_headers().isNull(), F.lit("no_headers")),
         F.when(
             F.coalesce(~F.col("internalDate").rlike(DECIMAL_INTEGER), F.lit(True)),
             F.lit("bad_internal_date"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 _VALID = r"[a-zA-Z0-9.!#$%&’*+/=?^_`{|}~-]+@[a-zA-Z0-9-]+(\.[a-zA-Z0-9-]+)*"
 
 # Double-quoted strings (backslash escapes allowed) and parenthesized comments.
-_QUOTED_OR_COMMENT = r'"(?:[^"\\]|\\.)*"|\([^)]*\)'
+_QUOTED_OR_COMMENT = r'(?s)"(?:[^"\\]|\\.)*"|\([^)]*\)'
 
 _ROLES = ("from", "to", "cc", "bcc", "delivered_to", "reply_to")
 
