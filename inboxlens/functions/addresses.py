@@ -53,7 +53,7 @@ def address_items(raw: Column) -> Column:
     # A run of spaces and commas holding a comma separates two items.
     text = F.regexp_replace(text, "[ ,]*,[ ,]*", ",")
     # Spaces and a separator at either end belong to no item.
-    text = F.regexp_replace(text, r"^[ ,]+|[ ,]+\z", "")
+    text = F.btrim(text, F.lit(" ,"))
     return F.regexp_replace(
         text, _ITEM_START + r"[^,:;]*<([^<>,]*)>" + _ITEM_END, "$1"
     )

@@ -34,8 +34,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table of a tables folder."""
-    return tables.load_emails(spark, table_path(tables_dir, "emails"))
+    """The stored table of a tables folder, spread over all cores if it has few splits."""
+    return tables.spread_small_scan(tables.load_emails(spark, table_path(tables_dir, "emails")))
 
 
 def mail_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,6 +238,11 @@ def approx_daily_distinct_senders(spark: SparkSession, tables_dir: str) -> DataF
     return reports.approx_daily_distinct_senders(emails(spark, tables_dir))
 
 
+def label_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, threads and activity per label."""
+    return reports.label_stats(emails(spark, tables_dir))
+
+
 def _inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.inbox_dataset(emails(spark, tables_dir), "INBOX")
 
@@ -459,8 +464,12 @@ def address_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the sender-domain report as one CSV file in report order and read it back."""
+    """Write the sender-domain report as CSV in report order and read it back in file order.
+
+    The sorted report is written by many tasks, one ordered part file each,
+    so no single task carries the whole report.
+    """
     out = new_output_dir(spark, "report_csv_export")
     report = reports.sender_domain_stats(emails(spark, tables_dir))
-    tables.write_csv(report, f"{out}/sender_domain_stats", single_file=True)
-    return tables.read_csv(spark, f"{out}/sender_domain_stats", REPORT_COLUMNS)
+    tables.write_csv(report, f"{out}/sender_domain_stats")
+    return tables.read_csv(spark, f"{out}/sender_domain_stats", REPORT_COLUMNS, in_file_order=True)

@@ -346,6 +346,15 @@ INBOX_DAILY_COUNTS_SQL = (
     "GROUP BY date ORDER BY date DESC NULLS LAST"
 )
 
+LABEL_STATS_SQL = _keyed_report(
+    "(SELECT * FROM (SELECT *, unnest(list_distinct(string_split(label_ids, ','))) AS label FROM emails) "
+    "WHERE label <> '')",
+    "label",
+    "label",
+    "count(*) AS num_emails, count(DISTINCT thread_id) AS num_threads",
+    "num_emails DESC, last_email_date DESC NULLS LAST, label",
+)
+
 KNOWN_MESSAGES_SQL = (
     "SELECT id AS msg_id, min(threadId) AS thread_id FROM message_listing "
     "WHERE id IN (SELECT msg_id FROM emails) GROUP BY id"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.functions.messages import list_has_label
-from inboxlens.operators.enrich import enrich_addresses, with_addresses
+from inboxlens.operators.enrich import enrich_addresses, update_addresses, with_addresses
 from inboxlens.operators.flatten import (
     flatten_messages,
     latest_batch_versions,
@@ -56,14 +56,17 @@ def upsert_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def ingest_and_enrich(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """A message-mode sync followed by enrichment of every row of the result."""
-    return enrich_addresses(message_sync(landed, stored))
+    """A message-mode sync followed by enrichment of every row of the result.
+
+    Equal to enriching the synced table; each side of the union is enriched
+    on its own, so the stored rows are parsed where they are read.
+    """
+    new_rows = enriched_rows(unseen(latest_message_versions(landed), stored))
+    return enrich_addresses(stored).unionByName(new_rows)
 
 
 def address_update(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored rows whose derived columns are overwritten from the newest landed versions."""
-    from inboxlens.operators.enrich import update_addresses
-
     parsed = with_addresses(flatten_messages(latest_message_versions(landed))).select(
         "msg_id", *DERIVED_COLUMNS
     )
@@ -79,7 +82,7 @@ def label_threads_messages(landed: DataFrame, label: str = "INBOX") -> DataFrame
 
 def latest_thread_records(threads: DataFrame) -> DataFrame:
     """One landed record per thread id: the latest landed."""
-    best = threads.groupBy("id").agg(
+    best = threads.repartition("id").groupBy("id").agg(
         F.max_by(F.struct("historyId", "messages"), F.col("landed_at")).alias("r"),
         F.max("landed_at").alias("landed_at"),
     )
@@ -92,7 +95,7 @@ def _thread_messages(records: DataFrame) -> DataFrame:
         *[F.col("m").getField(c).alias(c) for c in MESSAGE_COLUMNS], "pos"
     )
     value_cols = [c for c in MESSAGE_COLUMNS if c != "id"]
-    best = msgs.groupBy("id").agg(
+    best = msgs.repartition("id").groupBy("id").agg(
         F.max_by(F.struct(*value_cols), version_order(F.col("historyId"), F.bitwise_not(F.col("pos")))).alias("r")
     )
     return best.select("id", *[F.col("r").getField(c).alias(c) for c in value_cols])

@@ -311,11 +311,13 @@ def messages_with_sender_activity(emails: DataFrame) -> DataFrame:
     )
 
 
-def approx_sender_domain_stats(emails: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_sender_domain_stats(emails: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact messages and a HyperLogLog++ estimate of distinct senders per sender domain.
 
     The sketch keeps fixed-size buffers, so this stays a hash aggregate with
-    a single shuffle however many senders a domain has.
+    a single shuffle however many senders a domain has. A relative standard
+    error of 2% keeps 95% of estimates within 4% and all within a few percent
+    more, with sketches of about 3 KB per group.
     """
     enriched = with_addresses(emails, ["from"])
     grouped = enriched.groupBy("from_2ld").agg(
@@ -327,7 +329,7 @@ def approx_sender_domain_stats(emails: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def approx_daily_distinct_senders(emails: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_senders(emails: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact messages and an estimate of distinct senders per UTC day."""
     enriched = with_addresses(emails, ["from"])
     grouped = enriched.groupBy(utc_date(F.col("date_ts")).alias("date")).agg(
@@ -351,6 +353,29 @@ def approx_top_senders(emails: DataFrame, k: int = 20) -> DataFrame:
     return counted.orderBy(F.col("est_num_emails").desc(), F.col("email_from").asc()).limit(k)
 
 
+def label_stats(emails: DataFrame) -> DataFrame:
+    """Per label: messages carrying it, their distinct threads, first and last activity.
+
+    Each message counts once per distinct label of its comma-joined label
+    text; messages without labels are not counted. The busiest label (often
+    INBOX) is absorbed by map-side partial aggregation.
+    """
+    labelled = emails.select(
+        "msg_id",
+        "thread_id",
+        "date_ts",
+        "raw_subject",
+        F.explode(F.array_distinct(F.split(F.col("label_ids"), ","))).alias("label"),
+    ).where(F.col("label") != "")
+    report = keyed_activity(
+        labelled,
+        "label",
+        "label",
+        [("num_emails", _rows()), ("num_threads", F.count_distinct("thread_id"))],
+    )
+    return rank_report(report, ["num_emails", "last_email_date"], "label")
+
+
 def inbox_dataset(emails: DataFrame, label: str = "INBOX") -> DataFrame:
     """Every stored row of the threads in which some message carries ``label``."""
     return filter_by_label(emails, label, scope="thread")

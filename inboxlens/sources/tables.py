@@ -54,6 +54,21 @@ def load_emails(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a freshly read table over all cores when it has fewer splits than cores.
+
+    A table stored as one unsplittable file scans as a single task, so the
+    CPU-heavy address parsing downstream would use one core. Call this on a
+    scan only: counting the splits of a scan lists files but runs nothing.
+    A round-robin repartition costs one shuffle of the input; tables with at
+    least as many splits as cores (every large table) are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new snapshot folder and return the snapshot read back.
 
@@ -79,11 +94,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str], in_file_order: bool = False) -> DataFrame:
     """CSV files written by ``write_csv``, every column a string, empty fields as ``''``.
 
-    Each file is read whole by one task, so rows come back in file order.
+    Each file is read whole by one task (values may hold line breaks). With
+    ``in_file_order`` the rows are sorted back into part-file name order and
+    line order within each file, which reproduces the order of a sorted
+    DataFrame written by many tasks; the sort is distributed like any other.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    if in_file_order:
+        df = (
+            df.withColumn("_file", F.input_file_name())
+            .withColumn("_line", F.monotonically_increasing_id())
+            .orderBy("_file", "_line")
+        )
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

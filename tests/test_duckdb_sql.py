@@ -53,6 +53,7 @@ CHECKS = {
     "sync_summary_messages": (jobs.sync_summary_messages, duckdb_sql.SYNC_SUMMARY_MESSAGES_SQL, True),
     "sync_summary_threads": (jobs.sync_summary_threads, duckdb_sql.SYNC_SUMMARY_THREADS_SQL, True),
     "enrichment_refresh": (jobs.enrichment_refresh, duckdb_sql.ENRICHMENT_REFRESH_SQL, False),
+    "label_stats": (jobs.label_stats, duckdb_sql.LABEL_STATS_SQL, True),
 }
 
 

@@ -40,3 +40,17 @@ def test_address_list_columns(spark):
     assert got.columns[14:20] == ["reply_to", "reply_to_host", "reply_to_2ld", "delivered_to", "delivered_to_host", "delivered_to_2ld"]
     (r,) = got.collect()
     assert (r["from"], r.SUBJECT, r.DATE) == ("a@x.example", "", 5)
+
+
+def test_multi_file_export_reads_back_in_order(spark, scratch_dir):
+    rows = [email_row(f"m{i}", f"t{i}", "", f"user{i}@d{i % 37}.example", "me@example.org", 1_700_000_000_000 + i, f"s{i}") for i in range(400)]
+    report = reports.sender_domain_stats(spark.createDataFrame(rows, EMAILS).repartition(6))
+    path = f"{scratch_dir}/multi"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv(report, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{path}/part-*.csv")) > 1
+    back = read_csv(spark, path, report.columns, in_file_order=True).collect()
+    assert [r.from_2ld for r in back] == [r.from_2ld for r in report.collect()]
