@@ -40,17 +40,17 @@ def emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mail_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed message records of a tables folder."""
-    return landed.read_messages(spark, table_path(tables_dir, "mail_messages"))
+    return tables.spread_small_scan(landed.read_messages(spark, table_path(tables_dir, "mail_messages")))
 
 
 def mail_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed thread records of a tables folder."""
-    return landed.read_thread_records(spark, table_path(tables_dir, "mail_threads"))
+    return tables.spread_small_scan(landed.read_thread_records(spark, table_path(tables_dir, "mail_threads")))
 
 
 def batch_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed batch fetch responses of a tables folder."""
-    return landed.read_batch_responses(spark, table_path(tables_dir, "batch_responses"))
+    return tables.spread_small_scan(landed.read_batch_responses(spark, table_path(tables_dir, "batch_responses")))
 
 
 def message_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

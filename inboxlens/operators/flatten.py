@@ -1,10 +1,10 @@
 """Landed records to stored rows: header extraction, flattening, version choice.
 
 All of these are narrow projections except the version choices, which shuffle
-once by message id. The rows are hash-partitioned by id first, so the
-sort-based aggregate (its buffer holds the whole record) runs after that one
-exchange, in parallel, instead of sorting whole map-side splits; a message has
-only a few versions, so no id is hot.
+once by message id. Their partial aggregation runs map-side first, so repeated
+copies of a record collapse inside each map task before the shuffle; even a
+record landed so often that its copies make up a large share of the input
+sends at most one partial row per map task.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def latest_message_versions(messages: DataFrame) -> DataFrame:
     complete and exact repeats collapse into one row.
     """
     value_cols = [c for c in MESSAGE_COLUMNS if c != "id"] + ["landed_at"]
-    best = messages.repartition("id").groupBy("id").agg(
+    best = messages.groupBy("id").agg(
         F.max_by(
             F.struct(*value_cols), version_order(F.col("historyId"), F.col("landed_at"))
         ).alias("r")
@@ -170,7 +170,7 @@ def latest_batch_versions(bodies: DataFrame) -> DataFrame:
         F.bitwise_not(F.col("batch_id")).alias("b"),
         F.bitwise_not(F.col("position")).alias("p"),
     )
-    best = bodies.repartition("id").groupBy("id").agg(F.max_by(F.struct(*value_cols), order).alias("r"))
+    best = bodies.groupBy("id").agg(F.max_by(F.struct(*value_cols), order).alias("r"))
     return best.select("id", *[F.col("r").getField(c).alias(c) for c in value_cols])
 
 

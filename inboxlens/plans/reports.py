@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from inboxlens.functions.times import cutoff_ms, days_span, is_recent, utc_date, utc_datetime
 from inboxlens.operators.enrich import with_addresses
 from inboxlens.operators.selection import filter_by_label
+from inboxlens.operators.skew import ROWS_PER_SPLIT, join_key_summary
 
 # Reference time and look-back window of the recent-activity reports.
 DEFAULT_AS_OF = _dt.datetime(2026, 11, 1, tzinfo=_dt.timezone.utc)
@@ -293,22 +294,24 @@ def top_sender_domains(emails: DataFrame, k: int = 20) -> DataFrame:
     return with_rank(report, SENDER_ORDER, "from_2ld", k)
 
 
-def messages_with_sender_activity(emails: DataFrame) -> DataFrame:
+def messages_with_sender_activity(emails: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Each message with its sender's overall latest and earliest time.
 
-    The per-sender bounds come from a hash aggregate and are joined back on
-    the sender; adaptive execution broadcasts the bounds when small and
-    splits a hot sender's partition when large.
+    The per-sender bounds come from a hash aggregate (partial counts
+    map-side) and are joined back on the sender. A sender with more than
+    ``rows_per_split`` messages is split over several tasks by salting, so
+    a sender holding a large share of the mail does not land in one task.
     """
     enriched = with_addresses(emails, ["from"]).select(
         "msg_id", F.col("from_addr").alias("email_from"), "date_ts"
     )
     bounds = enriched.groupBy("email_from").agg(
-        F.max("date_ts").alias("max_date_ts"), F.min("date_ts").alias("min_date_ts")
-    )
-    return enriched.join(bounds, "email_from", "left").select(
-        "msg_id", "email_from", "date_ts", "max_date_ts", "min_date_ts"
+        F.max("date_ts").alias("max_date_ts"),
+        F.min("date_ts").alias("min_date_ts"),
+        F.count(F.lit(1)).alias("_rows"),
     )
+    joined = join_key_summary(enriched, bounds, "email_from", "msg_id", "_rows", rows_per_split)
+    return joined.select("msg_id", "email_from", "date_ts", "max_date_ts", "min_date_ts")
 
 
 def approx_sender_domain_stats(emails: DataFrame, rsd: float = 0.02) -> DataFrame:

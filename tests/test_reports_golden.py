@@ -89,3 +89,19 @@ def test_reports_ignore_partitioning(spark):
     assert rows(reports.sender_domain_stats(emails.repartition(5))) == rows(
         reports.sender_domain_stats(emails.coalesce(1))
     )
+
+
+def test_salted_join_matches_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from made_up_mail import email_row
+    from inboxlens.schemas import EMAILS
+
+    # One made-up sender holds most rows, so with a tiny split size it is split.
+    rows = [email_row(f"m{i}", f"t{i}", "", "hot@example.com" if i % 4 else f"u{i}@example.org", "me@example.org", 1_000 * i, "s") for i in range(200)]
+    emails = spark.createDataFrame(rows, EMAILS)
+    salted = sorted(map(tuple, reports.messages_with_sender_activity(emails, rows_per_split=7).collect()))
+    plain = sorted(map(tuple, reports.messages_with_sender_activity(emails, rows_per_split=10**9).collect()))
+    assert salted == plain and len(salted) == 200
+    hot = [r for r in salted if r[1] == "hot@example.com"]
+    assert {(r[3], r[4]) for r in hot} == {(199_000, 1_000)}
