@@ -33,24 +33,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table of a tables folder, spread over all cores if it has few splits."""
-    return tables.spread_small_scan(tables.load_emails(spark, table_path(tables_dir, "emails")))
+def emails(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The stored table of a tables folder.
+
+    With ``spread`` (for jobs that parse the stored headers) a table with
+    fewer splits than cores is spread over all cores first.
+    """
+    df = tables.load_emails(spark, table_path(tables_dir, "emails"))
+    return tables.spread_small_scan(df) if spread else df
 
 
 def mail_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed message records of a tables folder."""
-    return tables.spread_small_scan(landed.read_messages(spark, table_path(tables_dir, "mail_messages")))
+    return landed.read_messages(spark, table_path(tables_dir, "mail_messages"))
 
 
 def mail_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed thread records of a tables folder."""
-    return tables.spread_small_scan(landed.read_thread_records(spark, table_path(tables_dir, "mail_threads")))
+    return landed.read_thread_records(spark, table_path(tables_dir, "mail_threads"))
 
 
 def batch_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed batch fetch responses of a tables folder."""
-    return tables.spread_small_scan(landed.read_batch_responses(spark, table_path(tables_dir, "batch_responses")))
+    return landed.read_batch_responses(spark, table_path(tables_dir, "batch_responses"))
 
 
 def message_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def message_datetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     from inboxlens.functions.times import utc_date, utc_datetime
 
-    return emails(spark, tables_dir).select(
+    return emails(spark, tables_dir, spread=False).select(
         "msg_id",
         "date_ts",
         utc_date(F.col("date_ts")).alias("utc_date"),
@@ -95,33 +100,33 @@ def message_datetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inbox_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored message of threads in which a message carries INBOX."""
-    rows = selection.filter_by_label(emails(spark, tables_dir), "INBOX", scope="thread")
+    rows = selection.filter_by_label(emails(spark, tables_dir, spread=False), "INBOX", scope="thread")
     return rows.select("msg_id", "thread_id", "label_ids")
 
 
 def inbox_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages that carry INBOX themselves."""
-    rows = selection.filter_by_label(emails(spark, tables_dir), "INBOX", scope="message")
+    rows = selection.filter_by_label(emails(spark, tables_dir, spread=False), "INBOX", scope="message")
     return rows.select("msg_id", "thread_id", "label_ids")
 
 
 def search_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored message of threads whose subject mentions invoice somewhere."""
-    rows = selection.search_threads(emails(spark, tables_dir), selection.subject_mentions("invoice"))
+    rows = selection.search_threads(emails(spark, tables_dir, spread=False), selection.subject_mentions("invoice"))
     return rows.select("msg_id", "thread_id", "raw_subject")
 
 
 def search_inbox_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored message of inbox threads that also mention invoice."""
     rows = selection.search_label_threads(
-        emails(spark, tables_dir), selection.subject_mentions("invoice"), "INBOX"
+        emails(spark, tables_dir, spread=False), selection.subject_mentions("invoice"), "INBOX"
     )
     return rows.select("msg_id", "thread_id", "label_ids", "raw_subject")
 
 
 def recent_thread_cap(spark: SparkSession, tables_dir: str, max_threads: int = 500_000) -> DataFrame:
     """Stored messages of the most recently active threads, with the thread's rank."""
-    rows = selection.cap_threads(emails(spark, tables_dir), max_threads)
+    rows = selection.cap_threads(emails(spark, tables_dir, spread=False), max_threads)
     return rows.select("msg_id", "thread_id", "thread_rank")
 
 
@@ -130,12 +135,12 @@ def recent_thread_cap(spark: SparkSession, tables_dir: str, max_threads: int = 5
 
 def message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of stored messages."""
-    return reports.message_count(emails(spark, tables_dir))
+    return reports.message_count(emails(spark, tables_dir, spread=False))
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages per UTC day."""
-    return reports.daily_counts(emails(spark, tables_dir))
+    return reports.daily_counts(emails(spark, tables_dir, spread=False))
 
 
 def daily_counts_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +195,7 @@ def recipient_domain_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-thread activity report."""
-    return reports.thread_activity(emails(spark, tables_dir))
+    return reports.thread_activity(emails(spark, tables_dir, spread=False))
 
 
 def recent_sender_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +245,7 @@ def approx_daily_distinct_senders(spark: SparkSession, tables_dir: str) -> DataF
 
 def label_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, threads and activity per label."""
-    return reports.label_stats(emails(spark, tables_dir))
+    return reports.label_stats(emails(spark, tables_dir, spread=False))
 
 
 def _inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +313,7 @@ def batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages whose newest landed version has other label text."""
     latest = flatten.latest_message_versions(mail_messages(spark, tables_dir))
-    return sync.changed_labels(latest, emails(spark, tables_dir))
+    return sync.changed_labels(latest, emails(spark, tables_dir, spread=False))
 
 
 # Listing checks.
@@ -316,32 +321,32 @@ def changed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def known_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed ids already stored."""
-    return sync.known_messages(message_listing(spark, tables_dir), emails(spark, tables_dir))
+    return sync.known_messages(message_listing(spark, tables_dir), emails(spark, tables_dir, spread=False))
 
 
 def new_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed ids not stored yet."""
-    return sync.new_messages(message_listing(spark, tables_dir), emails(spark, tables_dir))
+    return sync.new_messages(message_listing(spark, tables_dir), emails(spark, tables_dir, spread=False))
 
 
 def new_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed threads without any stored message."""
-    return sync.new_threads(message_listing(spark, tables_dir), emails(spark, tables_dir))
+    return sync.new_threads(message_listing(spark, tables_dir), emails(spark, tables_dir, spread=False))
 
 
 def known_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stored thread ids."""
-    return sync.known_threads(emails(spark, tables_dir))
+    return sync.known_threads(emails(spark, tables_dir, spread=False))
 
 
 def sync_summary_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known, new, stored and total counts of a message-mode sync."""
-    return sync.sync_summary(message_listing(spark, tables_dir), emails(spark, tables_dir), "message")
+    return sync.sync_summary(message_listing(spark, tables_dir), emails(spark, tables_dir, spread=False), "message")
 
 
 def sync_summary_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known, new, stored and total counts of a thread-mode sync."""
-    return sync.sync_summary(message_listing(spark, tables_dir), emails(spark, tables_dir), "thread")
+    return sync.sync_summary(message_listing(spark, tables_dir), emails(spark, tables_dir, spread=False), "thread")
 
 
 # Ingest jobs that write a new snapshot.
@@ -355,7 +360,7 @@ def message_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "message_sync")
     landed_rows = mail_messages(spark, tables_dir)
     flatten.malformed_messages(landed_rows).write.parquet(f"{out}/malformed")
-    result = ingest.message_sync(landed_rows, emails(spark, tables_dir))
+    result = ingest.message_sync(landed_rows, emails(spark, tables_dir, spread=False))
     return tables.write_snapshot(result, f"{out}/emails")
 
 
@@ -369,7 +374,7 @@ def inbox_message_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 def thread_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync landed thread records into a new snapshot of the stored table."""
     out = new_output_dir(spark, "thread_sync")
-    result = ingest.thread_sync(mail_threads(spark, tables_dir), emails(spark, tables_dir))
+    result = ingest.thread_sync(mail_threads(spark, tables_dir), emails(spark, tables_dir, spread=False))
     return tables.write_snapshot(result, f"{out}/emails")
 
 
@@ -384,7 +389,7 @@ def batch_response_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync landed batch responses into a new snapshot; rejected parts go to their own output."""
     out = new_output_dir(spark, "batch_response_sync")
     result, rejects = ingest.batch_response_sync(
-        batch_responses(spark, tables_dir), emails(spark, tables_dir)
+        batch_responses(spark, tables_dir), emails(spark, tables_dir, spread=False)
     )
     rejects.write.parquet(f"{out}/rejects")
     return tables.write_snapshot(result, f"{out}/emails")
@@ -407,14 +412,14 @@ def enrichment_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite derived columns of stored rows from landed versions, into a new snapshot."""
     out = new_output_dir(spark, "address_update")
-    result = ingest.address_update(mail_messages(spark, tables_dir), emails(spark, tables_dir))
+    result = ingest.address_update(mail_messages(spark, tables_dir), emails(spark, tables_dir, spread=False))
     return tables.write_snapshot(result, f"{out}/emails")
 
 
 def upsert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert or replace stored rows by the newest landed version, into a new snapshot."""
     out = new_output_dir(spark, "upsert_messages")
-    result = ingest.upsert_messages(mail_messages(spark, tables_dir), emails(spark, tables_dir))
+    result = ingest.upsert_messages(mail_messages(spark, tables_dir), emails(spark, tables_dir, spread=False))
     return tables.write_snapshot(result, f"{out}/emails")
 
 
@@ -422,7 +427,7 @@ def sync_then_domain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append new landed messages to a snapshot of the table, then run the domain report on it."""
     out = new_output_dir(spark, "sync_then_domain_report")
     updated = tables.write_snapshot(
-        ingest.appended_table(mail_messages(spark, tables_dir), emails(spark, tables_dir)),
+        ingest.appended_table(mail_messages(spark, tables_dir), emails(spark, tables_dir, spread=False)),
         f"{out}/emails",
     )
     return reports.sender_domain_stats(updated)
