@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.functions.messages import DIGITS, DECIMAL_INTEGER, first_header, join_labels, json_long
-from inboxlens.schemas import BASE_COLUMNS, DERIVED_COLUMNS, HEADER_NAMES, MESSAGE_COLUMNS
+from inboxlens.schemas import DERIVED_COLUMNS, HEADER_NAMES, MESSAGE_COLUMNS
+
+
 
 def _headers():
     return F.col("payload").getField("headers")
@@ -172,8 +174,3 @@ def latest_batch_versions(bodies: DataFrame) -> DataFrame:
     )
     best = bodies.groupBy("id").agg(F.max_by(F.struct(*value_cols), order).alias("r"))
     return best.select("id", *[F.col("r").getField(c).alias(c) for c in value_cols])
-
-
-def stored_row_columns() -> list[str]:
-    """Column names of a stored row, in table order."""
-    return BASE_COLUMNS + DERIVED_COLUMNS

@@ -104,7 +104,8 @@ def _thread_messages(records: DataFrame) -> DataFrame:
 def thread_sync(threads: DataFrame, stored: DataFrame) -> DataFrame:
     """The table after a thread-mode sync: new threads' messages inserted or replacing by id."""
     latest = latest_thread_records(threads)
-    fresh = latest.join(stored.select(F.col("thread_id").alias("id")), "id", "left_anti")
+    known = stored.select(F.col("thread_id").alias("id")).distinct()
+    fresh = latest.join(known, "id", "left_anti")
     incoming = enriched_rows(_thread_messages(fresh))
     return upsert(stored, incoming)
 

@@ -30,15 +30,6 @@ from inboxlens.operators.skew import ROWS_PER_SPLIT, join_key_summary
 DEFAULT_AS_OF = _dt.datetime(2026, 11, 1, tzinfo=_dt.timezone.utc)
 DEFAULT_DAYS = 180
 
-ACTIVITY_COLUMNS = [
-    "last_email_date",
-    "first_email_date",
-    "days_span",
-    "last_raw_subject",
-    "first_raw_subject",
-]
-
-
 def _timed(ordering: Column) -> Column:
     """An ordering struct that is NULL for rows without a time, so they never win."""
     return F.when(F.col("date_ts").isNotNull(), ordering)

@@ -87,3 +87,27 @@ def test_job_matches_sql(spark, folder, con, name):
         assert got == want
     else:
         assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_approximate_reports_within_bounds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    exact = {r.from_2ld: r.num_senders for r in jobs.sender_domain_stats(spark, folder).collect()}
+    approx = {r.from_2ld: r.approx_num_senders for r in jobs.approx_sender_domain_stats(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= 0.15 * n + 1
+    tight = sum(abs(approx[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+    assert tight >= 0.95 * len(exact)
+    con = _duck(folder)
+    daily_exact = dict(
+        con.sql(
+            f"SELECT {duckdb_sql.utc_date('date_ts')} AS d, count(DISTINCT from_addr) "
+            f"FROM {duckdb_sql.parsed_emails(['from'])} GROUP BY d"
+        ).fetchall()
+    )
+    daily = {r.date: r.approx_senders for r in jobs.approx_daily_distinct_senders(spark, folder).collect()}
+    assert set(daily) == set(daily_exact)
+    assert all(abs(daily[d] - n) <= 0.15 * n + 1 for d, n in daily_exact.items())
+    top = jobs.approx_top_senders(spark, folder).collect()
+    counts = {r.email_from: r.num_emails for r in jobs.sender_stats(spark, folder).collect()}
+    assert [r.est_num_emails for r in top] == sorted(counts.values(), reverse=True)[:20]
