@@ -38,6 +38,15 @@ ADDRESS_LIST = "^" + ADDRESS + "(?:," + ADDRESS + r")*\z"
 # A host that starts with four dot-separated groups of one to three digits.
 IPV4_PREFIX = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 
+# A header holding exactly one address, bare or as ``name <address>`` with a
+# plain display name: the common case, recognised in one pass.
+SINGLE_ADDRESS_HEADER = (
+    r'^[^",:;()<>]*<(' + ADDRESS + r')> *\z|^ *(' + ADDRESS + r') *\z'
+)
+
+# Exactly one address and nothing else.
+ONE_ADDRESS = "^" + ADDRESS + r"\z"
+
 # Item boundaries inside a comma-joined list.
 _ITEM_START = r"(?<=^|,)"
 _ITEM_END = r"(?=,|\z)"
@@ -63,10 +72,14 @@ def normalized_addresses(raw: Column) -> Column:
     """Lowercased comma-joined addresses of a header, or ``''``.
 
     All or nothing: one invalid item empties the whole header. NULL, empty and
-    unparseable headers give ``''``.
+    unparseable headers give ``''``. A header of one plain address (the usual
+    sender and delivery header) is recognised in a single pass; only other
+    headers go through the full item parse.
     """
+    single = F.regexp_replace(raw, SINGLE_ADDRESS_HEADER, "$1$2")
     items = address_items(raw)
-    return F.when(items.rlike(ADDRESS_LIST), F.lower(items)).otherwise(F.lit(""))
+    general = F.when(items.rlike(ADDRESS_LIST), F.lower(items)).otherwise(F.lit(""))
+    return F.when(single.rlike(ONE_ADDRESS), F.lower(single)).otherwise(general)
 
 
 def address_hosts(addresses: Column) -> Column:
