@@ -10,12 +10,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local folder only in local mode."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return folder.rstrip("/")
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir")

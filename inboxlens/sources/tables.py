@@ -7,7 +7,7 @@ table folder; readers of the old files are unaffected.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +63,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     A round-robin repartition costs one shuffle of the input; tables with at
     least as many splits as cores (every large table) are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        return df  # sessions without a SparkContext (Spark Connect) read as they are
+    if splits < cores:
         return df.repartition(cores)
     return df
 
