@@ -197,12 +197,12 @@ def thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_sender_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Senders active in the 180 days before the reference time."""
+    """Senders active in the 180 days before the as-of time (2026-11-01 UTC)."""
     return reports.recent_sender_stats(emails(spark, tables_dir))
 
 
 def recent_sender_domain_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sender domains active in the 180 days before the reference time."""
+    """Sender domains active in the 180 days before the as-of time (2026-11-01 UTC)."""
     return reports.recent_sender_domain_stats(emails(spark, tables_dir))
 
 

@@ -26,7 +26,7 @@ from inboxlens.operators.enrich import with_addresses
 from inboxlens.operators.selection import filter_by_label
 from inboxlens.operators.skew import ROWS_PER_SPLIT, join_key_summary
 
-# Reference time and look-back window of the recent-activity reports.
+# As-of time and look-back window of the recent-activity reports.
 DEFAULT_AS_OF = _dt.datetime(2026, 11, 1, tzinfo=_dt.timezone.utc)
 DEFAULT_DAYS = 180
 
