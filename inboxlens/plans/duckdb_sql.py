@@ -387,3 +387,79 @@ SYNC_SUMMARY_THREADS_SQL = """
     SELECT 'thread' AS by, k.known, (SELECT count(*) FROM l) - k.known AS new, s.stored,
            s.stored + (SELECT count(*) FROM l) - k.known AS total
     FROM k, s"""
+
+
+def _header(name: str) -> str:
+    return f"list_filter(payload.headers, lambda h: h.name = '{name}')[1].value"
+
+
+def _decimal_long(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+EXTRACT_HEADERS_SQL = (
+    f"SELECT id, landed_at, {_header('From')} AS h_from, {_header('To')} AS h_to, "
+    f"{_header('Cc')} AS h_cc, {_header('Bcc')} AS h_bcc, {_header('Subject')} AS h_subject, "
+    f"{_header('Delivered-To')} AS h_delivered_to, {_header('Reply-To')} AS h_reply_to "
+    "FROM (SELECT * REPLACE (timezone('UTC', landed_at) AS landed_at) FROM mail_messages)"
+)
+
+_FLAT_BASE = (
+    "id AS msg_id, threadId AS thread_id, coalesce(array_to_string(labelIds, ','), '') AS label_ids, "
+    f"{_header('From')} AS raw_from, {_header('To')} AS raw_to, {_header('Cc')} AS raw_cc, "
+    f"{_header('Bcc')} AS raw_bcc, {_header('Delivered-To')} AS raw_delivered_to, "
+    f"{_header('Reply-To')} AS raw_reply_to, {_decimal_long('internalDate')} AS date_ts, "
+    f"{_header('Subject')} AS raw_subject, sizeEstimate AS size_est, "
+    f"{_decimal_long('historyId')} AS history_id, "
+    + ", ".join(f"'' AS {r}_{p}" for r in _ROLES for p in ("addr", "host", "2ld"))
+)
+
+FLATTEN_MESSAGES_SQL = f"SELECT {_FLAT_BASE}, timezone('UTC', landed_at) AS landed_at FROM mail_messages"
+
+MALFORMED_MESSAGES_SQL = """
+    SELECT id, landed_at, reasons FROM (
+        SELECT id, timezone('UTC', landed_at) AS landed_at, list_filter([
+            CASE WHEN payload.headers IS NULL THEN 'no_headers' END,
+            CASE WHEN internalDate IS NULL OR NOT regexp_full_match(internalDate, '-?[0-9]+')
+                 THEN 'bad_internal_date' END,
+            CASE WHEN historyId IS NULL OR NOT regexp_full_match(historyId, '[0-9]+')
+                 THEN 'bad_history_id' END], lambda r: r IS NOT NULL) AS reasons
+        FROM mail_messages)
+    WHERE len(reasons) > 0"""
+
+BATCH_REJECTS_SQL = """
+    SELECT batch_id, CAST(position AS INTEGER) AS position, part.statusCode AS status_code,
+           part.statusMessage AS status_message,
+           CASE WHEN part.statusCode IS DISTINCT FROM '200' THEN 'status' ELSE 'missing_id' END AS reason
+    FROM (SELECT batch_id, generate_subscripts(parts, 1) AS position, unnest(parts) AS part
+          FROM batch_responses)
+    WHERE part.statusCode IS DISTINCT FROM '200' OR part.body IS NULL OR part.body.id IS NULL"""
+
+# Newest landed version per id: greatest integer history id (NULL lowest), then latest landing.
+_LATEST = f"""
+    (SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+            {_decimal_long('historyId')} DESC NULLS LAST, landed_at DESC) AS _rn
+        FROM mail_messages) WHERE _rn = 1)"""
+
+CHANGED_MESSAGES_SQL = f"""
+    SELECT e.msg_id, e.label_ids AS stored_label_ids,
+           coalesce(array_to_string(l.labelIds, ','), '') AS landed_label_ids,
+           e.history_id AS stored_history_id, {_decimal_long('l.historyId')} AS landed_history_id
+    FROM emails e JOIN {_LATEST} l ON e.msg_id = l.id
+    WHERE e.label_ids IS DISTINCT FROM coalesce(array_to_string(l.labelIds, ','), '')"""
+
+# Flattened newest versions of landed ids that are not stored yet.
+NEW_MESSAGE_ROWS_SQL = f"(SELECT {_FLAT_BASE} FROM {_LATEST} WHERE id NOT IN (SELECT msg_id FROM emails))"
+
+UPSERT_MESSAGES_SQL = (
+    "SELECT * FROM emails WHERE msg_id NOT IN (SELECT id FROM mail_messages) "
+    f"UNION ALL SELECT {_FLAT_BASE} FROM {_LATEST}"
+)
+
+MESSAGE_SYNC_SQL = f"SELECT * FROM emails UNION ALL SELECT * FROM {parsed_emails(source=NEW_MESSAGE_ROWS_SQL)}"
+
+INGEST_AND_ENRICH_SQL = (
+    f"SELECT * FROM {parsed_emails(source='emails')} "
+    f"UNION ALL SELECT * FROM {parsed_emails(source=NEW_MESSAGE_ROWS_SQL)}"
+)

@@ -54,6 +54,14 @@ CHECKS = {
     "sync_summary_threads": (jobs.sync_summary_threads, duckdb_sql.SYNC_SUMMARY_THREADS_SQL, True),
     "enrichment_refresh": (jobs.enrichment_refresh, duckdb_sql.ENRICHMENT_REFRESH_SQL, False),
     "label_stats": (jobs.label_stats, duckdb_sql.LABEL_STATS_SQL, True),
+    "extract_headers": (jobs.extract_headers, duckdb_sql.EXTRACT_HEADERS_SQL, False),
+    "flatten_messages": (jobs.flatten_messages, duckdb_sql.FLATTEN_MESSAGES_SQL, False),
+    "malformed_messages": (jobs.malformed_messages, duckdb_sql.MALFORMED_MESSAGES_SQL, False),
+    "batch_rejects": (jobs.batch_rejects, duckdb_sql.BATCH_REJECTS_SQL, False),
+    "changed_messages": (jobs.changed_messages, duckdb_sql.CHANGED_MESSAGES_SQL, False),
+    "upsert_messages": (jobs.upsert_messages, duckdb_sql.UPSERT_MESSAGES_SQL, False),
+    "message_sync": (jobs.message_sync, duckdb_sql.MESSAGE_SYNC_SQL, False),
+    "ingest_and_enrich": (jobs.ingest_and_enrich, duckdb_sql.INGEST_AND_ENRICH_SQL, False),
 }
 
 
@@ -75,7 +83,11 @@ def con(folder):
 
 
 def _canon(v):
-    return str(v) if hasattr(v, "isoformat") else v
+    if hasattr(v, "timestamp"):
+        return v.timestamp()
+    if isinstance(v, list):
+        return tuple(v)
+    return v
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
