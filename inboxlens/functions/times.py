@@ -37,6 +37,11 @@ def utc_date(ms: Column) -> Column:
     return utc_timestamp(ms).cast("date").cast("string")
 
 
+def utc_week(ms: Column) -> Column:
+    """``yyyy-MM-dd`` of the Monday starting the ISO week of the UTC day; NULL stays NULL."""
+    return F.date_trunc("week", utc_timestamp(ms)).cast("date").cast("string")
+
+
 def days_span(hi: Column, lo: Column) -> Column:
     """Elapsed days from ``lo`` to ``hi`` as text with two decimals, half up.
 

@@ -141,6 +141,11 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_counts(emails(spark, tables_dir, spread=False))
 
 
+def weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored messages per ISO week of the UTC time."""
+    return reports.weekly_counts(emails(spark, tables_dir, spread=False))
+
+
 def daily_counts_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages per UTC day and sender domain."""
     return reports.daily_counts_by_domain(emails(spark, tables_dir))

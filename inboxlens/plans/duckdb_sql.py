@@ -203,6 +203,12 @@ DAILY_COUNTS_SQL = (
     "GROUP BY date ORDER BY date DESC NULLS LAST"
 )
 
+WEEKLY_COUNTS_SQL = (
+    f"SELECT count(*) AS num_emails, strftime(date_trunc('week', make_timestamp("
+    f"{_floor_seconds('date_ts')} * 1000000)), '%Y-%m-%d') AS week FROM emails "
+    "GROUP BY week ORDER BY week DESC NULLS LAST"
+)
+
 DAILY_COUNTS_BY_DOMAIN_SQL = (
     f"SELECT {utc_date('date_ts')} AS date, from_2ld, count(*) AS num_emails FROM {_FROM} "
     "GROUP BY date, from_2ld ORDER BY date DESC NULLS LAST, num_emails DESC, from_2ld"

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.functions.times import cutoff_ms, days_span, is_recent, utc_date, utc_datetime
+from inboxlens.functions.times import cutoff_ms, days_span, is_recent, utc_date, utc_datetime, utc_week
 from inboxlens.operators.enrich import with_addresses
 from inboxlens.operators.selection import filter_by_label
 from inboxlens.operators.skew import ROWS_PER_SPLIT, join_key_summary
@@ -117,6 +117,14 @@ def daily_counts(emails: DataFrame) -> DataFrame:
     return counted.select("num_emails", "date").orderBy(F.col("date").desc_nulls_last())
 
 
+def weekly_counts(emails: DataFrame) -> DataFrame:
+    """Messages per ISO week (Monday start) of the UTC time, the NULL week kept, newest first."""
+    counted = emails.groupBy(utc_week(F.col("date_ts")).alias("week")).agg(
+        _rows().cast("long").alias("num_emails")
+    )
+    return counted.select("num_emails", "week").orderBy(F.col("week").desc_nulls_last())
+
+
 def daily_counts_by_domain(emails: DataFrame) -> DataFrame:
     """Messages per UTC day and sender second-level domain."""
     enriched = with_addresses(emails, ["from"])

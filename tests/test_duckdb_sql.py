@@ -54,6 +54,7 @@ CHECKS = {
     "sync_summary_threads": (jobs.sync_summary_threads, duckdb_sql.SYNC_SUMMARY_THREADS_SQL, True),
     "enrichment_refresh": (jobs.enrichment_refresh, duckdb_sql.ENRICHMENT_REFRESH_SQL, False),
     "label_stats": (jobs.label_stats, duckdb_sql.LABEL_STATS_SQL, True),
+    "weekly_counts": (jobs.weekly_counts, duckdb_sql.WEEKLY_COUNTS_SQL, True),
     "extract_headers": (jobs.extract_headers, duckdb_sql.EXTRACT_HEADERS_SQL, False),
     "flatten_messages": (jobs.flatten_messages, duckdb_sql.FLATTEN_MESSAGES_SQL, False),
     "malformed_messages": (jobs.malformed_messages, duckdb_sql.MALFORMED_MESSAGES_SQL, False),

@@ -105,3 +105,8 @@ def test_salted_join_matches_plain_join(spark):
     assert salted == plain and len(salted) == 200
     hot = [r for r in salted if r[1] == "hot@example.com"]
     assert {(r[3], r[4]) for r in hot} == {(199_000, 1_000)}
+
+
+def test_weekly_counts(spark):
+    got = rows(reports.weekly_counts(golden_emails(spark)))
+    assert got == [(2, "2024-07-01"), (6, "2024-01-01")]
