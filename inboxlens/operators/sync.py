@@ -41,7 +41,7 @@ def new_threads(listing: DataFrame, stored: DataFrame) -> DataFrame:
     listed = listing.groupBy(F.col("threadId").alias("thread_id")).agg(
         F.count_distinct("id").alias("listed_messages")
     )
-    return listed.join(stored.select("thread_id"), "thread_id", "left_anti")
+    return listed.join(stored.select("thread_id").distinct(), "thread_id", "left_anti")
 
 
 def sync_summary(listing: DataFrame, stored: DataFrame, by: str = "message") -> DataFrame:
