@@ -149,7 +149,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, block_items: int = 20_000, isl
         rows = rows.sort_values("item", ignore_index=True)
         elite = rows["bin"].to_numpy() if rows["bin"].iloc[0] >= 0 else None
         lengths = rows["length"].to_numpy()
-        rows["bin"] = evolve(lengths, capacity, seed=int(key[0]) * islands + int(key[1]), elite=elite)
+        if elite is None or elite.max() >= -(-lengths.sum() // capacity):  # else it can't be bettered
+            rows["bin"] = evolve(lengths, capacity, seed=int(key[0]) * islands + int(key[1]), elite=elite)
         order = np.argsort(rows["bin"].to_numpy(), kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
         bins = rows["bin"].to_numpy()[order]

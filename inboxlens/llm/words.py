@@ -121,7 +121,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct_words(words: Words) -> tuple[list[str], np.ndarray]:
     """The different words as strings, and for each word its place among them."""
-    _, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+    order = np.argsort(words.hashes)
+    ranked = words.hashes[order]
+    opens = np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(order)]
+    where, inverse = order[opens], np.empty(len(order), np.int64)
+    inverse[order] = np.cumsum(opens) - 1
     data = words.data.tobytes()
     bounds = zip(words.starts[where].tolist(), words.ends[where].tolist())
     return [data[a:b].decode("utf-8", "replace") for a, b in bounds], inverse
