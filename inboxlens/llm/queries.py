@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import mixing, packing, quality, token_counts, toxicity
+from inboxlens.llm import exact_dedup, mixing, packing, quality, token_counts, toxicity
 from inboxlens.llm.labelled import held_out
 
 
@@ -60,3 +60,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rates and copies that bring the languages to their shares of all words."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     return mixing.mix_documents(documents, LANGUAGE_SHARES).drop("text")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the equal document that stays."""
+    return exact_dedup.find_duplicates(_table(spark, folder, "documents"))
