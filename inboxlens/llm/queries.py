@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import exact_dedup, mixing, packing, quality, token_counts, toxicity
+from inboxlens.llm import exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity
 from inboxlens.llm.labelled import held_out
 
 
@@ -65,3 +65,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the equal document that stays."""
     return exact_dedup.find_duplicates(_table(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
