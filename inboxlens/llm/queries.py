@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity
+from inboxlens.llm import exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity, vectors
 from inboxlens.llm.labelled import held_out
 
 
@@ -70,3 +70,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.98 or more."""
+    return vectors.linked_vectors(_table(spark, folder, "embeddings"))
