@@ -7,6 +7,7 @@ exact step has to follow; with very many keys the bitmap fills up and lets all r
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,16 @@ def maybe_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         .where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0)
         .select(*rows.columns)
     )
+
+
+def bitmap_of(keys: DataFrame) -> np.ndarray:
+    """8 MB of bits, set where a long of the single column falls, modulo their number."""
+    # A power of two, so signed and unsigned keys fall alike; the functions number bits from 1.
+    position = F.pmod(keys[keys.columns[0]], F.lit(_BITS)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(position).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")
+    )
+    bitmap = np.zeros((_BITS // 32768, 4096), np.uint8)
+    for row in rows.collect():  # at most 2,048 rows of 4 KB, whatever the number of keys
+        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()

@@ -1,10 +1,10 @@
 """Near-duplicate documents: an exact Jaccard join of word-shingle sets.
 
-Shingles are ordered by their hashes. Two sets that are similar enough share one of their
-first shingles, so rare shingles index a document alone. A frequent first shingle, such as
-one from a passage that many documents quote, says little. Documents that begin with one
-extend their prefix to twice the length and are indexed by pairs of neighbouring shingles:
-similar sets differ in too few places to break all of these pairs.
+Shingles are ordered by their hashes, frequent ones last. Two sets that are similar enough
+share one of their first shingles, so rare shingles index a document alone. A frequent
+first shingle says little. Documents that begin with one, such as those made of passages
+that many others quote, extend their prefix to twice the length and are indexed by pairs
+of neighbouring shingles: similar sets differ in too few places to break all of these pairs.
 
 Documents with equal sets are one class from the start. Within an index entry, each class
 is first compared with one hub. Classes that this connects need no further comparison, so
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
-from inboxlens.llm.membership import maybe_in
+from inboxlens.llm.membership import bitmap_of, maybe_in
 from inboxlens.llm.words import shingles, slices, split_words
 from inboxlens.session import new_output_dir
 
@@ -46,16 +46,40 @@ def _list(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def _frequent(documents: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of fixed size that holds the shingles of many documents.
+
+    Tasks only report shingles that several documents of a batch share. The bitmap decides
+    the order of shingles and thus how selective the index is, never which pairs it finds.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every = np.sort(np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column("text"), size)]))
+            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
+            counts = np.diff(starts, append=len(every))
+            again = counts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(every[starts[again]].view(np.int64)), pa.array(counts[again])], ["key", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return bitmap_of(counted.where(F.col("n") > _RARE).select("key"))
+
+
 def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, class (null without words), single and extended prefixes."""
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, size))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value
         for batch in batches:
             counts, classes, single, extended = [], [], [], []
             for found in _sets(batch.column("text"), size):
                 apart = (100 - percent) * len(found) // percent  # most shingles that a similar set changes
                 counts.append(len(found))
                 classes.append(int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if len(found) else None)
+                at = found % np.uint64(8 * len(frequent))
+                late = (frequent[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                found = np.concatenate([found[~late], found[late]])
                 single.append(found[: apart + 1] if apart else found[:0])  # without changes, sets are equal
                 extended.append(found[apart + 1 : 2 * apart + 2] if apart else found[:0])
             yield pa.RecordBatch.from_arrays(
@@ -120,7 +144,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     first = saved(_shared(rows.select("class", F.explode("single").alias("key"))), "first-shingles")
     crowded = first.where(F.col("n") > _RARE).select("class").distinct()
     prefix = F.concat("single", "extended")
-    neighbours = F.transform(F.sequence(F.lit(1), F.size(prefix) - 1), lambda i: F.xxhash64(F.element_at(prefix, i), F.element_at(prefix, i + 1)))
+    count = F.size(prefix) - 1
+    neighbours = F.zip_with(F.slice(prefix, 1, count), F.slice(prefix, 2, count), lambda one, next: F.xxhash64(one, next))
     pairs = maybe_in(rows.where(F.size("single") > 0), "class", crowded).select("class", F.explode(neighbours).alias("key"))
     entries = saved(first.where(F.col("n") <= _RARE).unionByName(_shared(pairs)).select("key", "class", "n").distinct(), "index")
 
