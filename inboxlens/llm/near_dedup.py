@@ -30,6 +30,7 @@ from inboxlens.session import new_output_dir
 #: A shingle at the start of more documents than this is frequent.
 _RARE = 16
 _SKETCH_WORDS = 8
+_SKETCH = [f"s{i}" for i in range(_SKETCH_WORDS)]
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -40,6 +41,11 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[a:b])
 
 
+def _class(found: np.ndarray) -> int | None:
+    """A name that equal sets share; none for the empty set."""
+    return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if len(found) else None
+
+
 def _list(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)
@@ -66,44 +72,44 @@ def _frequent(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, class (null without words), single and extended prefixes."""
+    """doc_id, n_shingles, class (null without words), both prefixes, and the sketch s0 to s7."""
     shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, size))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         for batch in batches:
-            counts, classes, single, extended = [], [], [], []
+            counts, classes, single, extended, sketches = [], [], [], [], []
             for found in _sets(batch.column("text"), size):
                 apart = (100 - percent) * len(found) // percent  # most shingles that a similar set changes
                 counts.append(len(found))
-                classes.append(int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if len(found) else None)
+                classes.append(_class(found))
+                parity = np.bincount((found % np.uint64(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
+                sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
                 at = found % np.uint64(8 * len(frequent))
                 late = (frequent[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
                 found = np.concatenate([found[~late], found[late]])
                 single.append(found[: apart + 1] if apart else found[:0])  # without changes, sets are equal
                 extended.append(found[apart + 1 : 2 * apart + 2] if apart else found[:0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), _list(single), _list(extended)],
-                ["doc_id", "n_shingles", "class", "single", "extended"],
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), _list(single), _list(extended),
+                 *map(pa.array, np.array(sketches, np.int64).reshape(-1, _SKETCH_WORDS).T)],
+                ["doc_id", "n_shingles", "class", "single", "extended", *_SKETCH],
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_shingles long, class long, single array<long>, extended array<long>"
+    schema = f"doc_id {id_type}, n_shingles long, class long, single array<long>, extended array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
     return documents.select("doc_id", "text").mapInArrow(read, schema)
 
 
 def _full_sets(documents: DataFrame, size: int) -> DataFrame:
-    """class, shingles, and the parity of the shingles that fall on each of 512 bits."""
+    """class and all its shingles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_sets(batch.column("text"), size))
-            classes = [int.from_bytes(blake2b(x.tobytes(), digest_size=8).digest(), "little", signed=True) for x in found]
-            bits = 64 * _SKETCH_WORDS
-            parity = [np.packbits(np.bincount((x % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.uint64) for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int64()), _list(found), _list(parity)], ["class", "shingles", "sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_class, found), pa.int64()), _list(found)], ["class", "shingles"])
 
-    return documents.select("text").mapInArrow(read, "class long, shingles array<long>, sketch array<long>")
+    return documents.select("text").mapInArrow(read, "class long, shingles array<long>")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
@@ -116,12 +122,28 @@ def _similar(shared: Column, total: Column, percent: int) -> Column:
     return 100 * shared >= percent * (total - shared)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets really are similar."""
-    one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
-    other = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(one, "a").join(other, "b").where(_similar(common, F.size("set_a") + F.size("set_b"), percent)).select("a", "b")
+def _possible(percent: int) -> Column:
+    """What sizes and sketches of x and y allow: each bit of odd parity is a shingle apart."""
+    apart = F.lit(0)
+    for word in _SKETCH:
+        apart = apart + F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}")))
+    total = F.col("x.size") + F.col("y.size")
+    return _similar(F.least("x.size", "y.size"), total, percent) & ((100 + percent) * apart <= (100 - percent) * total)
+
+
+def _with_like_starts(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose prefixes don't already differ in too many shingles.
+
+    What similar sets share of their first shingles lies in both extended prefixes.
+    """
+    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    starts = rows.join(wanted, "class", "left_semi").dropDuplicates(["class"])
+    starts = starts.select("class", "single", F.concat("single", "extended").alias("prefix"), F.col("n_shingles").alias("size"))
+    both = pairs.join(starts.alias("x"), F.col("a") == F.col("x.class")).join(starts.alias("y"), F.col("b") == F.col("y.class"))
+    first = F.least(F.size("x.single"), F.size("y.single"))
+    shared = F.size(F.array_intersect(F.slice("x.single", 1, first), "y.prefix")) + F.size(F.array_intersect(F.slice("y.single", 1, first), "x.prefix"))
+    total = F.col("x.size") + F.col("y.size")
+    return both.where((100 + percent) * (2 * first - shared) <= (100 - percent) * total).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -149,38 +171,45 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     pairs = maybe_in(rows.where(F.size("single") > 0), "class", crowded).select("class", F.explode(neighbours).alias("key"))
     entries = saved(first.where(F.col("n") <= _RARE).unionByName(_shared(pairs)).select("key", "class", "n").distinct(), "index")
 
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    indexed = entries.select("class").distinct().join(classes, "class")
-    texts = maybe_in(documents.select("doc_id", "text"), "doc_id", indexed.select("smallest"))
-    sets = saved(_full_sets(texts, size).join(indexed.select("class"), "class", "left_semi").dropDuplicates(["class"]), "sets")
+    classes = saved(
+        rows.where("class is not null")
+        .groupBy("class")
+        .agg(F.min("doc_id").alias("smallest"), F.min("n_shingles").alias("size"), *(F.min(word).alias(word) for word in _SKETCH)),
+        "classes",
+    )
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) whose whole sets are similar; only their texts are read again."""
+        pairs = saved(pairs, f"{name}-pairs")
+        pairs = saved(_with_like_starts(pairs, rows, percent), f"{name}-close-pairs")
+        wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
+        texts = maybe_in(documents.select("doc_id", "text"), "doc_id", wanted.select("smallest"))
+        sets = _full_sets(texts, size).join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"])
+        sets = saved(sets, f"{name}-sets")
+        one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
+        other = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        found = pairs.join(one, "a").join(other, "b").where(_similar(common, F.size("set_a") + F.size("set_b"), percent))
+        return saved(found.select("a", "b"), f"{name}-links")
 
     # The hub of an entry is the class whose entries are the most common: the text that others vary.
     support = entries.groupBy("class").agg(F.sum("n").alias("support"))
     hubs = entries.join(support, "class").groupBy("key").agg(F.max(F.struct("support", "class")).alias("hub"))
     spokes = entries.join(hubs, "key").select(F.col("class").alias("a"), F.col("hub.class").alias("b")).where("a != b").distinct()
-    links = saved(_verify(spokes, sets, percent), "hub-links")
+    spokes = spokes.join(classes.alias("x"), F.col("a") == F.col("x.class")).join(classes.alias("y"), F.col("b") == F.col("y.class"))
+    links = verified(spokes.where(_possible(percent)).select("a", "b"), "hub")
     joined = connected_components(links)
 
-    narrow = sets.select("class", F.size("shingles").alias("size"), *(F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_WORDS)))
     placed = entries.select("key", "class").join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    placed = saved(placed.join(open_keys, "key", "left_semi").join(narrow, "class"), "open-entries")
+    placed = saved(placed.join(open_keys, "key", "left_semi").join(classes.drop("smallest"), "class"), "open-entries")
     x, y = placed.alias("x"), placed.alias("y")
-    differ = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(1, _SKETCH_WORDS)), F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))))
-    total = F.col("x.size") + F.col("y.size")
-    rest = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.class") < F.col("y.class"))
-        & (F.col("x.root") != F.col("y.root"))
-        & _similar(F.least("x.size", "y.size"), total, percent)
-        & ((100 + percent) * differ <= (100 - percent) * total),
-    )
-    rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    links = links.unionByName(_verify(rest, sets, percent))
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root"))
+    rest = x.join(y, apart & _possible(percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    links = links.unionByName(verified(rest, "rest"))
 
     joined = connected_components(links)
-    members = classes.join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    members = classes.select("class", "smallest").join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = members.groupBy("root").agg(F.min("smallest").alias("component_id"))
     named = members.join(smallest, "root").select("class", "component_id")
     return rows.select("doc_id", "n_shingles", "class").join(named, "class", "left").select(
