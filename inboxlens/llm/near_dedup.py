@@ -52,20 +52,18 @@ def _list(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _frequent(documents: DataFrame, size: int) -> np.ndarray:
-    """A bitmap of fixed size that holds the shingles of many documents.
+def _frequent(documents: DataFrame, size: int, percent: int) -> np.ndarray:
+    """A bitmap of fixed size that holds the shingles at the start of many documents.
 
-    Tasks only report shingles that several documents of a batch share. The bitmap decides
-    the order of shingles and thus how selective the index is, never which pairs it finds.
+    It decides the order of shingles and thus how selective the index is, never which
+    pairs the index finds.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            every = np.sort(np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column("text"), size)]))
-            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
-            counts = np.diff(starts, append=len(every))
-            again = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(every[starts[again]].view(np.int64)), pa.array(counts[again])], ["key", "n"])
+            starts = [x[: 2 * ((100 - percent) * len(x) // percent) + 2] for x in _sets(batch.column("text"), size)]
+            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *starts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     counted = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return bitmap_of(counted.where(F.col("n") > _RARE).select("key"))
@@ -73,7 +71,7 @@ def _frequent(documents: DataFrame, size: int) -> np.ndarray:
 
 def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, class (null without words), both prefixes, and the sketch s0 to s7."""
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, size))
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, size, percent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
