@@ -21,19 +21,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Repeated groups are possessive (*+): the regex engine then keeps no way back for
+# each repetition, which would overflow the stack on long headers.
+
 # Double-quoted strings (with backslash escapes) and parenthesized comments.
-QUOTED_OR_COMMENT = r'(?s)"(?:[^"\\]|\\.)*"|\([^)]*\)'
+QUOTED_OR_COMMENT = r'(?s)"(?:[^"\\]|\\.)*+"|\([^)]*\)'
 
 # Characters allowed in the local part of an address (note U+2019, not ').
 LOCAL_PART = r"[a-zA-Z0-9.!#$%&’*+/=?^_`{|}~-]+"
 
 # Dot-separated host labels of ASCII letters, digits and hyphens.
-HOST = r"[a-zA-Z0-9-]+(?:\.[a-zA-Z0-9-]+)*"
+HOST = r"[a-zA-Z0-9-]+(?:\.[a-zA-Z0-9-]+)*+"
 
 ADDRESS = LOCAL_PART + "@" + HOST
 
 # A comma-joined list of one or more valid addresses, nothing else.
-ADDRESS_LIST = "^" + ADDRESS + "(?:," + ADDRESS + r")*\z"
+ADDRESS_LIST = "^" + ADDRESS + "(?:," + ADDRESS + r")*+\z"
 
 # A host that starts with four dot-separated groups of one to three digits.
 IPV4_PREFIX = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: The first and last milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -23,8 +25,12 @@ def epoch_seconds(ms: Column) -> Column:
 
 
 def utc_timestamp(ms: Column) -> Column:
-    """Timestamp without time zone at ``floor(ms / 1000)`` seconds after the epoch."""
-    return F.timestamp_add("SECOND", epoch_seconds(ms), F.expr(_EPOCH_NTZ))
+    """Timestamp without time zone at ``floor(ms / 1000)`` seconds after the epoch.
+
+    NULL for times outside the years 1 to 9999, such as one given in nanoseconds.
+    """
+    printable = ms.between(FIRST_MS, LAST_MS)
+    return F.when(printable, F.timestamp_add("SECOND", epoch_seconds(F.when(printable, ms)), F.expr(_EPOCH_NTZ)))
 
 
 def utc_datetime(ms: Column) -> Column:
@@ -46,9 +52,10 @@ def days_span(hi: Column, lo: Column) -> Column:
     """Elapsed days from ``lo`` to ``hi`` as text with two decimals, half up.
 
     Integer arithmetic on hundredths of a day avoids floating-point rounding,
-    so 0.125 days prints as ``0.13``. NULL when either end is NULL.
+    so 0.125 days prints as ``0.13``. NULL when either end is NULL or the span
+    does not fit a long.
     """
-    hundredths = F.floor((hi - lo + F.lit(432_000)) / F.lit(864_000)).cast("long")
+    hundredths = F.floor(F.try_add(F.try_subtract(hi, lo), F.lit(432_000)) / F.lit(864_000)).cast("long")
     return F.when(
         hundredths.isNotNull(),
         F.format_string(

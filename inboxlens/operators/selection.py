@@ -3,8 +3,7 @@
 A thread-scoped filter keeps every message of a thread in which some message
 matches. It is a left-semi join on ``thread_id`` against the distinct
 matching threads, which adaptive execution can broadcast when that side turns
-out small and split when one thread is hot; no window gathers a whole thread
-into one task.
+out small; no window gathers a whole thread into one task.
 """
 
 from __future__ import annotations
@@ -14,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from inboxlens.functions.messages import has_label
-
-# Largest row cap that is broadcast as a join side; the cap bounds its size.
-BROADCAST_CAP_LIMIT = 2_000_000
+from inboxlens.functions.times import MS_PER_DAY
 
 
 def threads_matching(emails: DataFrame, predicate: Column | str) -> DataFrame:
@@ -67,15 +64,26 @@ def cap_threads(emails: DataFrame, max_threads: int) -> DataFrame:
     """Rows of the ``max_threads`` most recently active threads, with ``thread_rank``.
 
     Threads rank by their greatest non-NULL time, descending (threads without
-    a time last), then by ``thread_id``. The top threads are taken with a
-    bounded top-k, so at most ``max_threads`` small rows reach one task.
+    a time last), then by ``thread_id``. A thread's rank is the number of
+    threads on later UTC days plus its place within its own day, so no task
+    sorts the threads of all days. Counting stops at the day that reaches
+    ``max_threads``; earlier days are left out before ranking.
     """
     per_thread = emails.groupBy("thread_id").agg(F.max("date_ts").alias("_last_ts"))
-    order = [F.col("_last_ts").desc_nulls_last(), F.col("thread_id").asc()]
-    top = per_thread.orderBy(*order).limit(max_threads)
-    ranked = top.withColumn(
-        "thread_rank", F.row_number().over(Window.orderBy(*order)).cast("int")
-    ).select("thread_id", "thread_rank")
-    if max_threads <= BROADCAST_CAP_LIMIT:
-        ranked = F.broadcast(ranked)
+    per_thread = per_thread.withColumn("_day", F.floor(F.col("_last_ts") / F.lit(MS_PER_DAY)))
+    later, before = 0, []
+    days = per_thread.groupBy("_day").count().orderBy(F.col("_day").desc_nulls_last())
+    for day, threads in days.toLocalIterator():
+        if later >= max_threads:
+            break
+        before.append((day, later))
+        later += threads
+    before = emails.sparkSession.createDataFrame(before, "_of long, _later long")
+    within = Window.partitionBy("_day").orderBy(F.col("_last_ts").desc_nulls_last(), F.col("thread_id").asc())
+    ranked = (
+        per_thread.join(before, F.col("_day").eqNullSafe(F.col("_of")))
+        .withColumn("thread_rank", (F.col("_later") + F.row_number().over(within)).cast("int"))
+        .where(F.col("thread_rank") <= max_threads)
+        .select("thread_id", "thread_rank")
+    )
     return emails.join(ranked, "thread_id", "inner")

@@ -7,9 +7,8 @@ get a salt in ``0 .. s-1`` (by a hash of a row id) and their summary row is
 repeated once per salt, so each split joins in its own task. Cold keys keep
 salt 0 and are not repeated.
 
-The list of hot keys has at most ``total_rows / rows_per_split`` entries. It
-is counted first and broadcast only when below ``broadcast_limit``; beyond
-that it is joined like any other table.
+The list of hot keys has at most ``total_rows / rows_per_split`` entries. How
+it is joined is the planner's choice.
 """
 
 from __future__ import annotations
@@ -18,20 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SPLIT = 2_000_000
-MAX_SPLITS = 4096
-BROADCAST_LIMIT = 1_000_000
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Keys with more than ``rows_per_split`` rows and the number of splits each needs."""
-    splits = F.least(F.lit(MAX_SPLITS), F.ceil(F.col(count_col) / F.lit(rows_per_split))).cast("int")
+    splits = F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int")
     return counts.where(F.col(count_col) > rows_per_split).select(key, splits.alias("_splits"))
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def join_key_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -39,14 +32,13 @@ def join_key_summary(
     row_id: str,
     count_col: str,
     rows_per_split: int = ROWS_PER_SPLIT,
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Left-join ``rows`` to ``summary`` (one row per ``key``, with ``count_col``) on ``key``.
 
     ``row_id`` spreads a hot key's rows over its splits. The result has the
     columns of ``rows`` followed by those of ``summary`` other than ``key``.
     """
-    hot = _maybe_broadcast(hot_keys(summary, key, count_col, rows_per_split), broadcast_limit)
+    hot = hot_keys(summary, key, count_col, rows_per_split)
     salted_rows = rows.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(

@@ -22,22 +22,10 @@ from inboxlens.plans.ingest import enriched_rows
 from inboxlens.schemas import BATCH_RESPONSE, LANDED_MESSAGE, REJECT
 from inboxlens.sources.tables import append_rows, load_emails
 
-# Largest number of distinct ids in one micro-batch that is broadcast to
-# narrow the table scan; larger batches use a shuffled semi join instead.
-BROADCAST_IDS_LIMIT = 5_000_000
-
 
 def stored_ids_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """Stored ``msg_id`` values that occur in ``ids`` (a single ``id`` column).
-
-    The batch's id set is broadcast only after counting it, so the table
-    side is filtered map-side without shuffling the whole table; a batch
-    beyond the limit falls back to a shuffled semi join.
-    """
-    distinct_ids = ids.select(F.col("id").alias("msg_id")).distinct()
-    if distinct_ids.count() <= BROADCAST_IDS_LIMIT:
-        distinct_ids = F.broadcast(distinct_ids)
-    return stored.select("msg_id").join(distinct_ids, "msg_id", "left_semi")
+    """Stored ``msg_id`` values that occur in ``ids`` (a single ``id`` column)."""
+    return stored.select("msg_id").join(ids.select(F.col("id").alias("msg_id")), "msg_id", "left_semi")
 
 
 def _new_rows(spark: SparkSession, chosen: DataFrame, table_path: str) -> DataFrame:
