@@ -246,6 +246,11 @@ def label_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.label_stats(emails(spark, tables_dir))
 
 
+def sender_reply_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages received from each sender versus replies sent."""
+    return reports.sender_reply_ratio(emails(spark, tables_dir))
+
+
 def _inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.inbox_dataset(emails(spark, tables_dir), "INBOX")
 

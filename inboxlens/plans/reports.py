@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inboxlens.functions.messages import has_label
 from inboxlens.functions.times import cutoff_ms, days_span, is_recent, utc_date, utc_datetime, utc_week
 from inboxlens.operators.enrich import with_addresses
 from inboxlens.operators.selection import filter_by_label
@@ -313,6 +314,32 @@ def messages_with_sender_activity(emails: DataFrame, rows_per_split: int = ROWS_
     return joined.select("msg_id", "email_from", "date_ts", "max_date_ts", "min_date_ts")
 
 
+def sender_reply_ratio(emails: DataFrame) -> DataFrame:
+    """Per sender, messages received and replies sent in the same threads.
+
+    A row labelled SENT is sent, any other is received. A sent row replies to
+    a sender when the sender wrote earlier in its thread, so one time per
+    thread and sender, the first, decides. Rows without a time neither reply
+    nor get a reply. Tells correspondents from broadcast senders.
+    """
+    rows = with_addresses(emails, ["from"]).select(
+        "thread_id", "date_ts", F.col("from_addr").alias("email_from"),
+        F.coalesce(has_label(F.col("label_ids"), "SENT"), F.lit(False)).alias("_sent"),
+    )
+    received = rows.where(~F.col("_sent"))
+    first = received.where("date_ts is not null").groupBy("thread_id", "email_from").agg(F.min("date_ts").alias("_first"))
+    sent = emails.where(F.coalesce(has_label(F.col("label_ids"), "SENT"), F.lit(False))).select("thread_id", "date_ts")
+    replies = first.join(sent, "thread_id").where(F.col("date_ts") > F.col("_first"))
+    replies = replies.groupBy("email_from").agg(F.count(F.lit(1)).alias("num_replies"))
+    senders = received.groupBy("email_from").agg(F.count(F.lit(1)).alias("num_received"))
+    return senders.join(replies, "email_from", "left").select(
+        "email_from",
+        "num_received",
+        F.coalesce("num_replies", F.lit(0)).cast("long").alias("num_replies"),
+        (F.coalesce("num_replies", F.lit(0)) / F.col("num_received")).cast("double").alias("reply_ratio"),
+    )
+
+
 def approx_sender_domain_stats(emails: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact messages and a HyperLogLog++ estimate of distinct senders per sender domain.
 
