@@ -31,6 +31,8 @@ def _fold(digests: DataFrame, folder: str, key: Column) -> DataFrame:
     spark = digests.sparkSession
     session = spark.newSession()  # so that the caller's settings stay as they are
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    # Each partition's store would otherwise reserve megabytes for logs of a few kilobytes.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     state = f"{folder}/state"
     arriving = session.readStream.schema(digests.schema).option("maxBytesPerTrigger", str(64 << 30)).parquet(f"{folder}/digests")
