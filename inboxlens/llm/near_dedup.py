@@ -135,11 +135,11 @@ def _with_like_starts(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFr
     What similar sets share of their first shingles lies in both extended prefixes.
     """
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    starts = rows.join(wanted, "class", "left_semi").dropDuplicates(["class"])
-    starts = starts.select("class", "single", F.concat("single", "extended").alias("prefix"), F.col("n_shingles").alias("size"))
+    starts = maybe_in(rows, "class", wanted).join(wanted, "class", "left_semi").dropDuplicates(["class"])
+    starts = starts.select("class", F.size("single").alias("first"), F.concat("single", "extended").alias("prefix"), F.col("n_shingles").alias("size"))
     both = pairs.join(starts.alias("x"), F.col("a") == F.col("x.class")).join(starts.alias("y"), F.col("b") == F.col("y.class"))
-    first = F.least(F.size("x.single"), F.size("y.single"))
-    shared = F.size(F.array_intersect(F.slice("x.single", 1, first), "y.prefix")) + F.size(F.array_intersect(F.slice("y.single", 1, first), "x.prefix"))
+    first = F.least("x.first", "y.first")
+    shared = F.size(F.array_intersect(F.slice("x.prefix", 1, first), "y.prefix")) + F.size(F.array_intersect(F.slice("y.prefix", 1, first), "x.prefix"))
     total = F.col("x.size") + F.col("y.size")
     return both.where((100 + percent) * (2 * first - shared) <= (100 - percent) * total).select("a", "b")
 
