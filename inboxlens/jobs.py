@@ -251,6 +251,11 @@ def sender_reply_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sender_reply_ratio(emails(spark, tables_dir))
 
 
+def contact_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address that sent or received mail, with counts and first and last contact."""
+    return reports.contact_directory(emails(spark, tables_dir))
+
+
 def _inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.inbox_dataset(emails(spark, tables_dir), "INBOX")
 
@@ -315,7 +320,7 @@ def batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def changed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages whose newest landed version has other label text."""
-    latest = flatten.latest_message_versions(mail_messages(spark, tables_dir))
+    latest = flatten.latest_message_versions(mail_messages(spark, tables_dir), ["labelIds", "historyId"])
     return sync.changed_labels(latest, emails(spark, tables_dir))
 
 
@@ -377,17 +382,42 @@ def inbox_message_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 def thread_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync landed thread records into a new snapshot of the stored table."""
     out = new_output_dir(spark, "thread_sync")
-    result = ingest.thread_sync(mail_threads(spark, tables_dir), emails(spark, tables_dir))
-    return tables.write_snapshot(result, f"{out}/emails")
+    stored = emails(spark, tables_dir)
+    incoming = tables.write_snapshot(ingest.new_thread_rows(mail_threads(spark, tables_dir), stored), f"{out}/incoming")
+    return tables.write_snapshot(sync.upsert(stored, incoming), f"{out}/emails")
 
 
 def inbox_thread_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the inbox table from landed thread records."""
     out = new_output_dir(spark, "inbox_thread_sync")
-    result = ingest.label_thread_sync(mail_threads(spark, tables_dir), "INBOX")
+    result = ingest.new_thread_rows(mail_threads(spark, tables_dir), label="INBOX")
     return tables.write_snapshot(result, f"{out}/inbox_emails")
 
 
+def resync_inbox(
+    spark: SparkSession,
+    threads: DataFrame,
+    inbox: DataFrame,
+    label: str | None = "INBOX",
+    subject_word: str | None = None,
+    max_threads: int | None = None,
+) -> DataFrame:
+    """Add new threads that pass the filters to a new snapshot of a stored inbox table.
+
+    Threads with any stored message are skipped whole, so a rerun adds nothing.
+    """
+    out = new_output_dir(spark, "inbox_resync")
+    incoming = ingest.new_thread_rows(threads, inbox, label, subject_word, max_threads)
+    incoming = tables.write_snapshot(incoming, f"{out}/incoming")
+    return tables.write_snapshot(sync.upsert(inbox, incoming), f"{out}/inbox_emails")
+
+
+def inbox_resync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sync the stored inbox with new inbox threads that mention invoice."""
+    inbox = selection.filter_by_label(emails(spark, tables_dir), "INBOX", scope="thread")
+    return resync_inbox(spark, mail_threads(spark, tables_dir), inbox, subject_word="invoice")
+
+
 def batch_response_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync landed batch responses into a new snapshot; rejected parts go to their own output."""
     out = new_output_dir(spark, "batch_response_sync")
@@ -427,13 +457,21 @@ def upsert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sync_then_domain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append new landed messages to a snapshot of the table, then run the domain report on it."""
+    """Write new landed messages next to the stored ones, then run the domain report on both."""
     out = new_output_dir(spark, "sync_then_domain_report")
-    updated = tables.write_snapshot(
-        ingest.appended_table(mail_messages(spark, tables_dir), emails(spark, tables_dir)),
-        f"{out}/emails",
-    )
-    return reports.sender_domain_stats(updated)
+    stored = emails(spark, tables_dir)
+    added = tables.write_snapshot(ingest.append_new_messages(mail_messages(spark, tables_dir), stored), f"{out}/new_emails")
+    return reports.sender_domain_stats(stored.unionByName(added))
+
+
+def mailbox_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sync and enrich the table, write its six reports as CSV, and return all their rows."""
+    out = new_output_dir(spark, "mailbox_report_run")
+    result = ingest.ingest_and_enrich(mail_messages(spark, tables_dir), emails(spark, tables_dir))
+    found = reports.mailbox_reports(tables.write_snapshot(result, f"{out}/emails"))
+    for name, report in found.items():
+        tables.write_csv(report, f"{out}/{name}")
+    return reports.report_overview(found)
 
 
 def append_messages_to_table(spark: SparkSession, landed_path: str, table_path_: str) -> DataFrame:

@@ -9,6 +9,8 @@ sends at most one partial row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from inboxlens.functions.messages import DIGITS, DECIMAL_INTEGER, first_header,
 from inboxlens.schemas import DERIVED_COLUMNS, HEADER_NAMES, MESSAGE_COLUMNS
 
 
-
 def _headers():
     return F.col("payload").getField("headers")
 
@@ -72,13 +73,14 @@ def version_order(history_id_text, landed_at):
     return F.struct(json_long(history_id_text).alias("h"), landed_at.alias("t"))
 
 
-def latest_message_versions(messages: DataFrame) -> DataFrame:
+def latest_message_versions(messages: DataFrame, columns: Sequence[str] = (*MESSAGE_COLUMNS, "landed_at")) -> DataFrame:
     """One landed record per message id: the greatest history id, then the latest landing.
 
     Records equal in id and landing time are identical, so the choice is
-    complete and exact repeats collapse into one row.
+    complete and exact repeats collapse into one row. Only ``columns`` are
+    read and shuffled, besides those that decide.
     """
-    value_cols = [c for c in MESSAGE_COLUMNS if c != "id"] + ["landed_at"]
+    value_cols = [c for c in columns if c != "id"]
     best = messages.groupBy("id").agg(
         F.max_by(
             F.struct(*value_cols), version_order(F.col("historyId"), F.col("landed_at"))

@@ -42,9 +42,9 @@ def filter_by_label(emails: DataFrame, label: str = "INBOX", scope: str = "threa
     raise ValueError(f"scope must be 'thread' or 'message', not {scope!r}")
 
 
-def subject_mentions(word: str) -> Column:
+def subject_mentions(word: str, subject: Column | str = "raw_subject") -> Column:
     """Subject contains ``word`` ignoring case; a NULL subject never matches."""
-    return F.coalesce(F.lower(F.col("raw_subject")).contains(word.lower()), F.lit(False))
+    return F.coalesce(F.lower(subject).contains(word.lower()), F.lit(False))
 
 
 def search_threads(emails: DataFrame, predicate: Column | str) -> DataFrame:

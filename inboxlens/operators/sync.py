@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.functions.messages import join_labels, json_long
-from inboxlens.operators.flatten import flatten_messages
 from inboxlens.schemas import EMAIL_COLUMNS
 
 
@@ -49,31 +48,32 @@ def sync_summary(listing: DataFrame, stored: DataFrame, by: str = "message") ->
 
     ``by="message"`` counts distinct message ids against stored rows (ids are
     unique in the stored table); ``by="thread"`` counts distinct thread ids
-    against stored threads. One full outer join of the two key sets feeds a
-    single global aggregate.
+    against stored threads. Only the match of listed and stored keys is a
+    join, and an inner one, so a short listing can be broadcast and the
+    stored keys need no shuffle.
     """
     if by == "message":
         listed = listing.select(F.col("id").alias("k")).distinct()
-        stored_keys = stored.select(F.col("msg_id").alias("k"))
+        keys = stored_keys = stored.select(F.col("msg_id").alias("k"))
     elif by == "thread":
         listed = listing.select(F.col("threadId").alias("k")).distinct()
-        stored_keys = stored.select(F.col("thread_id").alias("k")).distinct()
+        keys = stored.select(F.col("thread_id").alias("k"))
+        stored_keys = keys.distinct()
     else:
         raise ValueError(f"by must be 'message' or 'thread', not {by!r}")
-    both = listed.withColumn("_listed", F.lit(True)).join(
-        stored_keys.withColumn("_stored", F.lit(True)), "k", "full_outer"
-    )
-    counts = both.agg(
-        F.count_if(F.col("_listed").isNotNull() & F.col("_stored").isNotNull()).alias("known"),
-        F.count_if(F.col("_listed").isNotNull() & F.col("_stored").isNull()).alias("new"),
-        F.count_if(F.col("_stored").isNotNull()).alias("stored"),
+    known = listed.join(keys, "k").agg(F.count_distinct("k").alias("n"))
+    counts = (
+        known.select(F.lit("known").alias("what"), "n")
+        .unionByName(listed.agg(F.count(F.lit(1)).alias("n")).withColumn("what", F.lit("listed")))
+        .unionByName(stored_keys.agg(F.count(F.lit(1)).alias("n")).withColumn("what", F.lit("stored")))
+        .agg(*(F.max(F.when(F.col("what") == what, F.col("n"))).alias(what) for what in ("known", "listed", "stored")))
     )
     return counts.select(
         F.lit(by).alias("by"),
-        F.col("known").cast("long"),
-        F.col("new").cast("long"),
-        F.col("stored").cast("long"),
-        (F.col("stored") + F.col("new")).cast("long").alias("total"),
+        "known",
+        (F.col("listed") - F.col("known")).alias("new"),
+        "stored",
+        (F.col("stored") + F.col("listed") - F.col("known")).alias("total"),
     )
 
 
@@ -82,12 +82,6 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
     return rows.join(stored.select(F.col("msg_id").alias(key)), key, "left_anti")
 
 
-def append_new(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Stored rows plus new rows whose id is not stored; stored rows are never refreshed."""
-    fresh = new_rows.join(stored.select("msg_id"), "msg_id", "left_anti")
-    return stored.select(*EMAIL_COLUMNS).unionByName(fresh.select(*EMAIL_COLUMNS))
-
-
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Insert or wholly replace stored rows by ``msg_id``; incoming rows win."""
     kept = stored.join(incoming.select("msg_id"), "msg_id", "left_anti")
@@ -109,8 +103,3 @@ def changed_labels(latest: DataFrame, stored: DataFrame) -> DataFrame:
     return both.where(~F.col("stored_label_ids").eqNullSafe(F.col("landed_label_ids"))).select(
         "msg_id", "stored_label_ids", "landed_label_ids", "stored_history_id", "landed_history_id"
     )
-
-
-def flatten_new(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored-table rows of chosen landed records whose id is not stored yet."""
-    return flatten_messages(unseen(latest, stored))

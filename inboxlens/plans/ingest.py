@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.functions.messages import list_has_label
+from inboxlens.functions.messages import first_header, list_has_label
 from inboxlens.operators.enrich import enrich_addresses, update_addresses, with_addresses
 from inboxlens.operators.flatten import (
     flatten_messages,
@@ -25,8 +25,9 @@ from inboxlens.operators.flatten import (
     split_batches,
     version_order,
 )
-from inboxlens.operators.sync import append_new, unseen, upsert
-from inboxlens.schemas import DERIVED_COLUMNS, EMAIL_COLUMNS, MESSAGE_COLUMNS
+from inboxlens.operators.selection import cap_threads, subject_mentions
+from inboxlens.operators.sync import unseen, upsert
+from inboxlens.schemas import DERIVED_COLUMNS, EMAIL_COLUMNS, HEADER_NAMES, MESSAGE_COLUMNS
 
 
 def enriched_rows(messages: DataFrame) -> DataFrame:
@@ -45,11 +46,6 @@ def append_new_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
     return flatten_messages(unseen(latest_message_versions(landed), stored))
 
 
-def appended_table(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored rows plus the rows an append adds."""
-    return append_new(stored, append_new_messages(landed, stored))
-
-
 def upsert_messages(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored rows replaced or added by the newest landed version of each id."""
     return upsert(stored, flatten_messages(latest_message_versions(landed)))
@@ -66,18 +62,25 @@ def ingest_and_enrich(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def address_update(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored rows whose derived columns are overwritten from the newest landed versions."""
-    parsed = with_addresses(flatten_messages(latest_message_versions(landed))).select(
+    """Stored rows whose derived columns are overwritten from the newest landed versions.
+
+    Records of messages that are not stored are left out before any header is parsed.
+    """
+    known = landed.join(stored.select(F.col("msg_id").alias("id")), "id", "left_semi")
+    parsed = with_addresses(flatten_messages(latest_message_versions(known))).select(
         "msg_id", *DERIVED_COLUMNS
     )
     return update_addresses(stored, parsed)
 
 
 def label_threads_messages(landed: DataFrame, label: str = "INBOX") -> DataFrame:
-    """Enriched chosen records of the threads in which a chosen record carries ``label``."""
-    latest = latest_message_versions(landed)
-    threads = latest.where(list_has_label(F.col("labelIds"), label)).select("threadId").distinct()
-    return enriched_rows(latest.join(threads, "threadId", "left_semi"))
+    """Enriched chosen records of the threads in which a chosen record carries ``label``.
+
+    The threads are found from labels alone, so full records are read once.
+    """
+    labels = latest_message_versions(landed, ["threadId", "labelIds"])
+    threads = labels.where(list_has_label(F.col("labelIds"), label)).select("threadId").distinct()
+    return enriched_rows(latest_message_versions(landed).join(threads, "threadId", "left_semi"))
 
 
 def latest_thread_records(threads: DataFrame) -> DataFrame:
@@ -101,22 +104,36 @@ def _thread_messages(records: DataFrame) -> DataFrame:
     return best.select("id", *[F.col("r").getField(c).alias(c) for c in value_cols])
 
 
-def thread_sync(threads: DataFrame, stored: DataFrame) -> DataFrame:
-    """The table after a thread-mode sync: new threads' messages inserted or replacing by id."""
-    latest = latest_thread_records(threads)
-    known = stored.select(F.col("thread_id").alias("id")).distinct()
-    fresh = latest.join(known, "id", "left_anti")
-    incoming = enriched_rows(_thread_messages(fresh))
-    return upsert(stored, incoming)
-
+def new_thread_rows(
+    threads: DataFrame,
+    stored: DataFrame | None = None,
+    label: str | None = None,
+    subject_word: str | None = None,
+    max_threads: int | None = None,
+) -> DataFrame:
+    """Enriched messages of landed threads that ``stored`` has no message of.
 
-def label_thread_sync(threads: DataFrame, label: str = "INBOX") -> DataFrame:
-    """Thread-mode ingest into an empty table of the threads holding a ``label`` message."""
+    Of these threads, only those are taken in which some message carries ``label`` and
+    some message, the same or another, mentions ``subject_word`` in its subject; then at
+    most the ``max_threads`` most recently active ones. A filter that is None lets all pass.
+    """
     latest = latest_thread_records(threads)
-    labelled = latest.where(
-        F.exists("messages", lambda m: list_has_label(m.getField("labelIds"), label))
-    )
-    return enriched_rows(_thread_messages(labelled))
+    if stored is not None:
+        known = stored.select(F.col("thread_id").alias("id")).distinct()
+        latest = latest.join(known, "id", "left_anti")
+    if label is not None:
+        latest = latest.where(F.exists("messages", lambda m: list_has_label(m.getField("labelIds"), label)))
+    if subject_word is not None:
+        latest = latest.where(
+            F.exists(
+                "messages",
+                lambda m: subject_mentions(
+                    subject_word, first_header(m.getField("payload").getField("headers"), HEADER_NAMES["subject"])
+                ),
+            )
+        )
+    rows = enriched_rows(_thread_messages(latest))
+    return rows if max_threads is None else cap_threads(rows, max_threads).select(*EMAIL_COLUMNS)
 
 
 def batch_response_sync(batches: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inboxlens.functions.addresses import address_hosts, second_level_domains
 from inboxlens.functions.messages import has_label
 from inboxlens.functions.times import cutoff_ms, days_span, is_recent, utc_date, utc_datetime, utc_week
 from inboxlens.operators.enrich import with_addresses
@@ -143,16 +145,19 @@ PAIR_COLUMNS = ["from_addr", "from_host", "from_2ld", "to_addr", "to_host", "to_
 def from_to_stats(emails: DataFrame) -> DataFrame:
     """Messages and time range per exact sender and recipient-list combination.
 
-    A recipient list is one key; it is not split into addresses.
+    A recipient list is one key; it is not split into addresses. Hosts and
+    domains follow from the addresses, so they are derived after grouping.
     """
     enriched = with_addresses(emails, ["from", "to"])
-    grouped = enriched.groupBy(*PAIR_COLUMNS).agg(
+    grouped = enriched.groupBy("from_addr", "to_addr").agg(
         _rows().cast("long").alias("msg_count"),
         F.max("date_ts").alias("max_date_ts"),
         F.min("date_ts").alias("min_date_ts"),
     )
+    grouped = grouped.withColumns({f"{role}_host": address_hosts(F.col(f"{role}_addr")) for role in ("from", "to")})
+    grouped = grouped.withColumns({f"{role}_2ld": second_level_domains(F.col(f"{role}_host")) for role in ("from", "to")})
     return grouped.select("msg_count", "max_date_ts", "min_date_ts", *PAIR_COLUMNS).orderBy(
-        F.col("msg_count").desc(), *[F.col(c).asc() for c in PAIR_COLUMNS]
+        F.col("msg_count").desc(), "from_addr", "to_addr"
     )
 
 
@@ -340,6 +345,74 @@ def sender_reply_ratio(emails: DataFrame) -> DataFrame:
     )
 
 
+def contact_directory(emails: DataFrame) -> DataFrame:
+    """Per individual address: messages sent, received and in all, first and last contact.
+
+    A message counts once in each number however often it repeats an address.
+    One that an address both sent and received would count twice in all, so it
+    is taken off once. A header with an invalid address names nobody.
+    """
+    rows = with_addresses(emails, ["from", "to", "cc", "bcc"])
+    sent = F.array_distinct(F.split("from_addr", ","))
+    received = F.array_distinct(F.split(F.concat_ws(",", "to_addr", "cc_addr", "bcc_addr"), ","))
+    listed = rows.select("date_ts", sent.alias("sent"), received.alias("received"))
+    listed = listed.withColumn("both", F.array_intersect("sent", "received"))
+
+    def tagged(kind: str) -> Column:
+        return F.transform(kind, lambda x: F.struct(x.alias("address"), F.lit(kind).alias("kind")))
+
+    contacts = listed.select("date_ts", F.explode(F.concat(*map(tagged, ("sent", "received", "both")))).alias("c"))
+    contacts = contacts.select("date_ts", "c.*").where("address != ''")
+    grouped = contacts.groupBy("address").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sent", "received", "both")),
+        F.min("date_ts").alias("first"),
+        F.max("date_ts").alias("last"),
+    )
+    return grouped.select(
+        "address",
+        second_level_domains(address_hosts(F.col("address"))).alias("domain"),
+        F.col("sent").alias("num_sent"),
+        F.col("received").alias("num_received"),
+        (F.col("sent") + F.col("received") - F.col("both")).alias("num_emails"),
+        utc_datetime(F.col("first")).alias("first_email_date"),
+        utc_datetime(F.col("last")).alias("last_email_date"),
+    )
+
+
+def mailbox_reports(emails: DataFrame) -> dict[str, DataFrame]:
+    """The six standing reports of a mailbox by name."""
+    return {
+        "message_count": message_count(emails),
+        "daily_counts": daily_counts(emails),
+        "from_to_stats": from_to_stats(emails),
+        "sender_stats": sender_stats(emails),
+        "sender_domain_stats": sender_domain_stats(emails),
+        "recent_sender_stats": recent_sender_stats(emails),
+    }
+
+
+def report_overview(reports: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the six reports in one table: report, key, message count, activity."""
+    keys = {"daily_counts": "date", "from_to_stats": "from_addr", "sender_domain_stats": "from_2ld"}
+    keys |= {"sender_stats": "email_from", "recent_sender_stats": "email_from"}
+    counts = {"from_to_stats": "msg_count", "recent_sender_stats": "num_emails_last_6months"}
+
+    def overview(name: str, report: DataFrame) -> DataFrame:
+        def text(column: str | None) -> Column:
+            return (F.col(column) if column in report.columns else F.lit(None)).cast("string")
+
+        return report.select(
+            F.lit(name).alias("report"),
+            text(keys.get(name)).alias("report_key"),
+            text("to_addr").alias("to_addr"),
+            F.col(counts.get(name, "num_emails")).alias("num_emails"),
+            text("last_email_date").alias("last_email_date"),
+            text("first_email_date").alias("first_email_date"),
+        )
+
+    return reduce(DataFrame.unionByName, (overview(name, report) for name, report in reports.items()))
+
+
 def approx_sender_domain_stats(emails: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact messages and a HyperLogLog++ estimate of distinct senders per sender domain.
 

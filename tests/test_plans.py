@@ -40,6 +40,11 @@ def test_selection_filters_reach_the_scan(spark, tables):
     assert "Python" not in text
 
 
+def test_label_changes_read_no_headers(spark, tables):
+    text = plan_text(jobs.changed_messages(spark, tables))
+    assert "labelIds" in text and "payload" not in text
+
+
 def test_no_python_udfs_anywhere(spark, tables):
     for name in ("address_enrichment", "message_datetimes", "from_to_stats", "latest_message_versions", "unpack_batches"):
         text = plan_text(getattr(jobs, name)(spark, tables))

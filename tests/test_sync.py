@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.operators.enrich import update_addresses, with_addresses
 from inboxlens.operators.flatten import batch_rejects, flatten_messages, latest_message_versions, unpack_batches
-from inboxlens.operators.sync import known_messages, new_messages, new_threads, sync_summary
+from inboxlens.operators.sync import known_messages, new_messages, new_threads, sync_summary, upsert
 from inboxlens.plans import ingest
 from inboxlens.schemas import BATCH_RESPONSE, DERIVED_COLUMNS, LANDED_THREAD, MESSAGE_LISTING
 from inboxlens.sources.tables import append_rows, load_emails, write_snapshot
@@ -128,10 +128,10 @@ def test_thread_sync_skips_known_threads(spark):
         [("t1", "5", msgs, T0), ("t3", "6", m4, T0), ("t3", "6", m4[:0], T0 - dt.timedelta(days=1))],
         LANDED_THREAD,
     )
-    result = {r.msg_id: r for r in ingest.thread_sync(threads, stored(spark)).collect()}
+    result = {r.msg_id: r for r in upsert(stored(spark), ingest.new_thread_rows(threads, stored(spark))).collect()}
     assert sorted(result) == ["m1", "m3", "m4"]
     assert result["m4"].from_addr == "ann@mail.example.com"
-    inbox = ingest.label_thread_sync(threads, "INBOX")
+    inbox = ingest.new_thread_rows(threads, label="INBOX")
     assert sorted(r.msg_id for r in inbox.collect()) == ["m1", "m2"]
 
 
