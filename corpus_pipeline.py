@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from inboxlens.llm.queries import LANGUAGE_SHARES
+from inboxlens.llm.queries import LANGUAGE_SHARES, word_tokenizer_file
 from inboxlens.session import new_output_dir
 
 
@@ -27,13 +25,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of rarer languages until each has its share of all words."""
-    return mixing.repeat_documents(docs, LANGUAGE_SHARES)
+    """Repeat documents of rarer languages until each has its share of all tokens."""
+    return mixing.repeat_documents(docs, LANGUAGE_SHARES, word_tokenizer_file())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of at most 4096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(docs, word_tokenizer_file())
 
 
 STAGES = [

@@ -2,9 +2,11 @@
 
 A classifier fitted on labelled documents gives every document soft memberships of the
 domains. Projected-gradient least squares then finds a nonnegative rate for each document
-such that the expected tokens of every domain match its target. A rate depends on the
-memberships and the residuals of earlier steps only, so a step is one aggregate over a
-narrow table, and no rates are stored in between.
+such that the expected tokens of every domain match its target. Tokens are those of the
+tokenizer that the mixture is meant for, as languages differ in tokens per word; they are
+counted once and stored with the documents. A rate depends on the memberships and the
+residuals of earlier steps only, so a step is one aggregate over two narrow columns, and no
+rates are stored in between.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inboxlens.llm.encoding import word_encoder
 from inboxlens.llm.labelled import labelled_sample
-from inboxlens.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, mix, slices, split_words
+from inboxlens.llm.words import NON_ALPHANUMERIC, mix, slices, split_words
 from inboxlens.session import new_output_dir
 
 _BITS = 15
@@ -57,22 +60,24 @@ def fit_domains(documents: DataFrame, domains: list[str], label: str = "lang", m
     return DomainModel(tuple(domains), likelihoods.astype(np.float32), np.log(seen / seen.sum()))
 
 
-def add_memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
-    """Add ``n_words`` and ``membership`` (one share per domain, sum 1) for every whole text.
+def add_memberships(documents: DataFrame, model: DomainModel, tokenizer_file: str) -> DataFrame:
+    """Add ``n_tokens`` and ``membership`` (one share per domain, sum 1) for every whole text.
 
     Evidence counts as that of two words at most, so that shares stay soft. A null or empty
     text gets the domains' overall shares. Existing columns of these names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # domains x 2**15 numbers
-    source = documents.drop("n_words", "membership")
-    schema = source.withColumns({"n_words": F.lit(0).cast("long"), "membership": F.array(F.lit(0.0))}).schema
+    with open(tokenizer_file, encoding="utf-8") as file:
+        shared = documents.sparkSession.sparkContext.broadcast((model, file.read()))  # domains x 2**15 numbers, a vocabulary file
+    source = documents.drop("n_tokens", "membership")
+    schema = source.withColumns({"n_tokens": F.lit(0).cast("long"), "membership": F.array(F.lit(0.0))}).schema
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
+        fitted, definition = shared.value
+        encoder = word_encoder(definition)
         for batch in batches:
             sizes, members = [np.zeros(0, np.int64)], [np.zeros((0, len(fitted.domains)))]
             for _, part in slices(batch.column("text")):
-                sizes.append(np.diff(split_words(part, WHITE_SPACE).first))
+                sizes.append(np.diff(encoder.encode(part)[1]))
                 words = split_words(part, NON_ALPHANUMERIC)
                 found, counts = _buckets(words.hashes), np.diff(words.first)
                 owner = np.repeat(np.arange(len(part)), counts)
@@ -85,7 +90,7 @@ def add_memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
             offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * shares.shape[1])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate(sizes)), pa.ListArray.from_arrays(offsets, pa.array(shares.ravel()))],
-                [*batch.schema.names, "n_words", "membership"],
+                [*batch.schema.names, "n_tokens", "membership"],
             )
 
     return source.mapInArrow(classify, schema)
@@ -107,7 +112,7 @@ def fit_rates(members: DataFrame, weights: np.ndarray, tolerance: float = 1e-4,
     the second moments of the memberships, so a few steps suffice.
     """
     size = len(weights)
-    tokens = F.col("n_words").cast("double")
+    tokens = F.col("n_tokens").cast("double")
     share = [F.col("membership")[k] for k in range(size)]
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     sums = members.agg(*(F.sum(tokens * share[i] * share[j]) for i, j in pairs)).first()
@@ -125,28 +130,29 @@ def fit_rates(members: DataFrame, weights: np.ndarray, tolerance: float = 1e-4,
     return steps
 
 
-def mix_documents(documents: DataFrame, targets: dict[str, float], label: str = "lang") -> DataFrame:
-    """Add ``n_words``, ``membership``, ``rate`` and ``copies`` to every document.
+def mix_documents(documents: DataFrame, targets: dict[str, float], tokenizer_file: str, label: str = "lang") -> DataFrame:
+    """Add ``n_tokens``, ``membership``, ``rate`` and ``copies`` to every document.
 
-    ``targets`` maps each domain to its positive share of all words. ``copies`` rounds the
+    ``targets`` maps each domain to its positive share of all tokens. ``copies`` rounds the
     rate up or down by a hash of the row, so that expected totals hold, but never below 1:
     no document is lost. Existing columns of these names are replaced.
     """
     spark = documents.sparkSession
     model = fit_domains(documents, list(targets), label)
     folder = new_output_dir(spark, "memberships")
-    add_memberships(documents.select("text"), model).select("n_words", "membership").write.parquet(folder)
-    steps = fit_rates(spark.read.parquet(folder), np.array(list(targets.values()), float))
+    add_memberships(documents.drop("rate", "copies"), model, tokenizer_file).write.parquet(folder)
+    members = spark.read.parquet(folder)
+    steps = fit_rates(members, np.array(list(targets.values()), float))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    return (
-        add_memberships(documents.drop("rate", "copies"), model)
-        .withColumn("rate", rate(steps))
-        .withColumn("copies", F.greatest(F.lit(1), F.floor(F.col("rate") + chance).cast("int")))
+    return members.withColumn("rate", rate(steps)).withColumn(
+        "copies", F.greatest(F.lit(1), F.floor(F.col("rate") + chance).cast("int"))
     )
 
 
-def repeat_documents(documents: DataFrame, targets: dict[str, float]) -> DataFrame:
+def repeat_documents(documents: DataFrame, targets: dict[str, float], tokenizer_file: str) -> DataFrame:
     """The mixture itself: each document as many times as its ``copies``, columns unchanged."""
-    kept = documents.select("doc_id", "text", *(["lang"] if "lang" in documents.columns else []), F.struct(*documents.columns).alias("row"))
-    mixed = mix_documents(kept, targets)
-    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    others = F.struct(*(name for name in documents.columns if name != "text"))  # texts are stored once
+    kept = documents.select("doc_id", "text", *(["lang"] if "lang" in documents.columns else []), others.alias("row"))
+    mixed = mix_documents(kept, targets, tokenizer_file)
+    repeated = mixed.select("text", "row", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("text", "row.*").select(*documents.columns)

@@ -11,7 +11,7 @@ from inboxlens.llm import exact_dedup, mixing, near_dedup, packing, quality, tok
 from inboxlens.llm.labelled import held_out
 
 
-#: Shares of all words that the mixture gives to each language.
+#: Shares of all tokens that the mixture gives to each language.
 LANGUAGE_SHARES = {"en": 0.55, "es": 0.15, "fr": 0.15, "de": 0.15}
 
 
@@ -19,6 +19,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_tokenizer_file() -> str:
+    """The tokenizer that documents are mixed and packed for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; called toxic from 0.5."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
@@ -46,8 +51,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file)
+    return packing.pack_documents(_table(spark, folder, "documents"), word_tokenizer_file())
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +61,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates and copies that bring the languages to their shares of all words."""
+    """Rates and copies that bring the languages to their shares of all tokens."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
-    return mixing.mix_documents(documents, LANGUAGE_SHARES).drop("text")
+    return mixing.mix_documents(documents, LANGUAGE_SHARES, word_tokenizer_file()).drop("text")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,14 +172,42 @@ def test_classifiers_on_held_out_documents(spark):
 
 
 def test_mixture_reaches_its_targets(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
     rng = random.Random(2)
     rows = [(i, " ".join(f"{'a' if i % 4 else 'b'}{rng.randrange(50)}" for _ in range(30)), "aa" if i % 4 else "bb") for i in range(400)]
     docs = spark.createDataFrame([*rows, (None, None, None), (401, "", "cc")], "doc_id long, text string, lang string")
-    mixed = mixing.mix_documents(docs, {"aa": 0.5, "bb": 0.5}).collect()
-    words = [sum(r.n_words * r.rate * r.membership[k] for r in mixed) for k in (0, 1)]
+    mixed = mixing.mix_documents(docs, {"aa": 0.5, "bb": 0.5}, file).collect()
+    sizes = [len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in mixed]
+    tokens = [sum(n * r.rate * r.membership[k] for n, r in zip(sizes, mixed)) for k in (0, 1)]
+    assert [r.n_tokens for r in mixed] == sizes
     assert len(mixed) == 402 and min(r.copies for r in mixed) >= 1 and min(r.rate for r in mixed) >= 0
-    assert words[0] == pytest.approx(words[1], rel=0.01)
-    assert mixing.mix_documents(docs.limit(0), {"aa": 0.5, "bb": 0.5}).count() == 0
+    assert tokens[0] == pytest.approx(tokens[1], rel=0.01)
+    assert mixing.mix_documents(docs.limit(0), {"aa": 0.5, "bb": 0.5}, file).count() == 0
+
+
+def test_mixture_counts_tokens_not_words(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    rng = random.Random(3)
+    long = ["".join(rng.choice("qxzjkv") for _ in range(12)) for _ in range(50)]  # many tokens a word
+    short = ["the", "and", "of", "to", "in", "that", "with", "for"]
+    rows = [(i, " ".join(rng.choices(long if i % 2 else short, k=30)), "long" if i % 2 else "short", f"copy {i}") for i in range(400)]
+    rows.append((400, "".join(long), "long", None))  # no space at all
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, rate string")
+    targets = {"long": 0.4, "short": 0.6}
+    mixed = mixing.mix_documents(docs, targets, file).collect()
+    totals = np.zeros(2)
+    for r in mixed:
+        totals += len(tokenizer.encode(r.text, add_special_tokens=False).ids) * r.rate * np.array(r.membership)
+    assert totals / totals.sum() == pytest.approx([0.4, 0.6], abs=0.005)
+    repeated = mixing.repeat_documents(docs, targets, file)
+    assert repeated.columns == docs.columns
+    assert sorted(map(tuple, repeated.collect())) == sorted(row for row, r in zip(rows, sorted(mixed, key=lambda r: r.doc_id)) for _ in range(r.copies))
 
 
 def test_linked_vectors_match_brute_force(spark):
