@@ -75,10 +75,10 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     first = np.searchsorted(starts, offsets)
-    return Words(data, starts, ends, first, _hash(data, starts, ends, lower))
+    return Words(data, starts, ends, first, hash_spans(data, starts, ends, lower))
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
     """Polynomial hashes from prefix sums, taken over slices of whole words."""
     codes = _CODES.copy()
     if lower:
@@ -119,13 +119,29 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def distinct_words(words: Words) -> tuple[list[str], np.ndarray]:
-    """The different words as strings, and for each word its place among them."""
+def different_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different word first stands, by rising hash, and for each word its place among them."""
     order = np.argsort(words.hashes)
     ranked = words.hashes[order]
     opens = np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(order)]
-    where, inverse = order[opens], np.empty(len(order), np.int64)
+    inverse = np.empty(len(order), np.int64)
     inverse[order] = np.cumsum(opens) - 1
+    return order[opens], inverse
+
+
+def spelled(words: Words, where: np.ndarray) -> list[str]:
+    """The words at the given places as strings."""
     data = words.data.tobytes()
-    bounds = zip(words.starts[where].tolist(), words.ends[where].tolist())
-    return [data[a:b].decode("utf-8", "replace") for a, b in bounds], inverse
+    return [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist())]
+
+
+def distinct_words(words: Words) -> tuple[list[str], np.ndarray]:
+    """The different words as strings, and for each word its place among them."""
+    where, inverse = different_words(words)
+    return spelled(words, where), inverse
+
+
+def unique(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted; for long arrays of hashes many times faster than numpy's own."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
