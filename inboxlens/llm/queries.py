@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity, vectors
+from inboxlens.llm import alignment, clusters, exact_dedup, licenses, mixing, near_dedup, packing, quality, token_counts, toxicity, vectors
 from inboxlens.llm.labelled import held_out
 
 
@@ -79,3 +79,19 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.98 or more."""
     return vectors.linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of tokens in which a byte-level and a sentencepiece tokenizer agree, for every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.alignment_summary(alignment.saved_alignment(_table(spark, folder, "documents"), *files))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding of 64 finite components."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
