@@ -183,7 +183,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            for row, part in slices(batch.column("text")):
+            for row, part in slices(batch.column("text"), 1 << 20):
                 runs, first = aligner.align(part)
                 last, of_b = runs & 1 > 0, runs & 2 > 0
                 columns = []
@@ -201,7 +201,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     return documents.select("doc_id", spaced.alias("text")).mapInArrow(read, f"doc_id {id_type}, {_GROUPS}")
 
 
-def _groups(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
+def _groups(batch: pa.RecordBatch, most: int = 1 << 19) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
     """Rows of a batch with about ``most`` tokens at a time: first and last row, and each list column's values and bounds."""
     columns = [batch.column(name) for name in ("a_ids", "b_ids", "a_counts", "b_counts")]
     bounds = [c.offsets.to_numpy() for c in columns]
@@ -289,8 +289,12 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
     return aligned.mapInArrow(read, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
-def saved_alignment(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
-    """:func:`align_tokens` written once and read back, for use more than once."""
-    folder = new_output_dir(documents.sparkSession, "alignment")
-    align_tokens(documents, byte_tokenizer, piece_tokenizer).write.parquet(folder)
-    return documents.sparkSession.read.parquet(folder)
+def alignment_facts(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
+    """:func:`alignment_summary` of the aligned documents, which are written once and read twice."""
+    spark = documents.sparkSession
+    folder = new_output_dir(spark, "alignment")
+    align_tokens(documents, byte_tokenizer, piece_tokenizer).write.parquet(f"{folder}/tokens")
+    session = spark.newSession()  # so that the caller's settings stay as they are
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")  # rows with thousands of ids each
+    alignment_summary(session.read.parquet(f"{folder}/tokens")).write.parquet(f"{folder}/facts")
+    return spark.read.parquet(f"{folder}/facts")

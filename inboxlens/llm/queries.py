@@ -84,7 +84,7 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of tokens in which a byte-level and a sentencepiece tokenizer agree, for every document."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    return alignment.alignment_summary(alignment.saved_alignment(_table(spark, folder, "documents"), *files))
+    return alignment.alignment_facts(_table(spark, folder, "documents"), *files)
 
 
 def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,8 @@ def test_alignment_matches_whole_texts(spark, tokenizer_files):
     with open(tokenizer_files[0], encoding="utf-8") as text, open(tokenizer_files[1], "rb") as model:
         aligner = alignment.Aligner(text.read(), model.read())
     expected = {i: grouped(t, aligner) for i, t in enumerate(texts)}
-    aligned = alignment.saved_alignment(documents(spark, [*enumerate(texts), (None, "no id"), (2, "again")]), *tokenizer_files)
+    docs = documents(spark, [*enumerate(texts), (None, "no id"), (2, "again")])
+    aligned = alignment.align_tokens(docs, *tokenizer_files)
     for r in aligned.where("doc_id is not null and doc_id != 2").collect():
         a, b = iter(r.a_ids), iter(r.b_ids)
         assert [([next(a) for _ in range(n)], [next(b) for _ in range(m)]) for n, m in zip(r.a_counts, r.b_counts)] == expected[r.doc_id]
@@ -68,7 +69,7 @@ def test_alignment_matches_whole_texts(spark, tokenizer_files):
     highest = Counter()
     for (_, b), n in pairs.items():
         highest[b] = max(highest[b], n)
-    found = {r.doc_id: tuple(r)[1:] for r in alignment.alignment_summary(aligned).collect() if r.doc_id != 2}
+    found = {r.doc_id: tuple(r)[1:] for r in alignment.alignment_facts(docs, *tokenizer_files).collect() if r.doc_id != 2}
     for doc_id in found:
         groups = expected[doc_id]
         counts = [pairs[a[-1], b[-1]] for a, b in groups]
