@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 # Repeated groups are possessive (*+): the regex engine then keeps no way back for
 # each repetition, which would overflow the stack on long headers.
 
-# Double-quoted strings (with backslash escapes) and parenthesized comments.
-QUOTED_OR_COMMENT = r'(?s)"(?:[^"\\]|\\.)*+"|\([^)]*\)'
+# Double-quoted strings (with backslash escapes) and parenthesized comments. Where one is
+# left open, so is every later one of its kind: the rest is taken whole, as group 1, and not
+# searched again from each of its characters.
+QUOTED = r'"(?:[^"\\]|\\.)*+"'
+COMMENT = r"\([^)]*+\)"
+QUOTED_OR_COMMENT = "(?s)" + QUOTED + "|" + COMMENT + r'|(["(].*)'
+OPEN_COMMENT_LEFT = "(?s)" + QUOTED + r'|(".*)'
+OPEN_QUOTE_LEFT = "(?s)" + COMMENT + r"|(\(.*)"
 
 # Characters allowed in the local part of an address (note U+2019, not ').
 LOCAL_PART = r"[a-zA-Z0-9.!#$%&’*+/=?^_`{|}~-]+"
@@ -61,9 +67,11 @@ def address_items(raw: Column) -> Column:
     Items are trimmed of spaces, empty items are dropped and ``name <x>``
     items are reduced to ``x``. NULL stays NULL.
     """
-    text = F.regexp_replace(raw, QUOTED_OR_COMMENT, "")
+    text = raw
+    for pattern in (QUOTED_OR_COMMENT, OPEN_COMMENT_LEFT, OPEN_QUOTE_LEFT):
+        text = F.regexp_replace(text, pattern, "$1")
     # A run of spaces and commas holding a comma separates two items.
-    text = F.regexp_replace(text, "[ ,]*,[ ,]*", ",")
+    text = F.regexp_replace(text, "(?<![ ,]) *+,[ ,]*+", ",")
     # Spaces and a separator at either end belong to no item.
     text = F.btrim(text, F.lit(" ,"))
     return F.regexp_replace(
@@ -87,7 +95,7 @@ def normalized_addresses(raw: Column) -> Column:
 
 def address_hosts(addresses: Column) -> Column:
     """Hosts of comma-joined normalized addresses, comma-joined."""
-    return F.regexp_replace(addresses, "[^,@]+@", "")
+    return F.regexp_replace(addresses, "(?<![^,])[^,@]++@", "")
 
 
 def second_level_domains(hosts: Column) -> Column:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
-from inboxlens.functions.addresses import address_columns
+from inboxlens.functions.addresses import address_columns, address_items
 from inboxlens.functions.times import days_span, utc_date, utc_datetime, utc_week
 from inboxlens.operators.selection import cap_threads
 
@@ -49,3 +51,21 @@ def test_ranks_cross_days_with_ties_and_missing_times(spark):
     assert ranks(4) == {(1, "c"), (2, "a"), (3, "b"), (4, "e")}  # the cap falls within a day
     assert ranks(100) == {(1, "c"), (2, "a"), (3, "b"), (4, "e"), (5, "d"), (6, "f"), (7, "g")}
     assert cap_threads(emails, 100).where("thread_id = 'c'").count() == 2
+
+
+def test_headers_left_open_take_linear_time(spark):
+    # Made-up headers of a million characters that open quotes or comments and never close them.
+    n = 1_000_000
+    odd = ["(" * n, " " * n, "a" + " " * n + "b", '"' + '\\"' * (n // 2), "(" + '\\"' * (n // 2), "<" * n, '("' * (n // 2)]
+    rows = spark.createDataFrame([(x,) for x in odd] + [("a@" + "b" * n,)], "raw string")
+    start = time.monotonic()
+    found = rows.select(*address_columns(F.col("raw"))).collect()
+    assert time.monotonic() - start < 120  # a quadratic search would take hours
+    assert [r[0] for r in found[:-1]] == [""] * len(odd) and len(found[-1][1]) == n
+
+
+def test_open_quotes_and_comments_keep_what_follows(spark):
+    raw = ['a@b.c (x, "q, r" d@e.f', '(open "q, r" <a@b.c>', '"open (x, y) a@b.c', 'n (c) "q" (', '"\\" (x) a']
+    rows = spark.createDataFrame([(x,) for x in raw], "raw string")
+    found = [r[0] for r in rows.select(address_items(F.col("raw"))).collect()]
+    assert found == ["a@b.c (x,d@e.f", "a@b.c", '"open  a@b.c', "n   (", '"\\"  a']
