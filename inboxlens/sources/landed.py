@@ -38,3 +38,12 @@ def read_batch_responses(spark: SparkSession, path: str, fmt: str = "parquet") -
 def read_listing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A message id listing, newest first."""
     return read_records(spark, path, schemas.MESSAGE_LISTING, fmt)
+
+
+def stream_records(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
+    """A stream of landed files in micro-batches of about 64 GB, or of ``max_files`` files where that is given.
+
+    Sized by bytes, the number of micro-batches follows the data that landed, not how many files hold it.
+    """
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", 64 << 30)
+    return spark.readStream.schema(schema).option(limit[0], str(limit[1])).format(fmt).load(path)

@@ -6,8 +6,8 @@ a message (its UTC day, or its sender). The stream drops repeated ids with
 operators whose state lives in the checkpoint, so a restart neither loses
 nor double counts. No watermark is set, because old mail must never be
 dropped; the deduplication state therefore holds every id seen, which is
-what an exact distinct count requires. For very large archives use the
-RocksDB state store provider.
+what an exact distinct count requires. It lies on disk (RocksDB), so an
+executor's memory does not limit how many ids there are.
 
 Updated counts of micro-batch ``n`` are written to ``epoch=n`` (overwrite,
 so a replay rewrites the same rows); the current count of a key is its
@@ -25,6 +25,9 @@ from inboxlens.functions.addresses import normalized_addresses
 from inboxlens.functions.messages import first_header, json_long
 from inboxlens.functions.times import utc_date
 from inboxlens.schemas import LANDED_MESSAGE
+from inboxlens.sources.landed import stream_records
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def message_day(records: DataFrame) -> Column:
@@ -50,16 +53,14 @@ def run_distinct_count_stream(
     checkpoint_path: str,
     key_builder: Callable[[DataFrame], Column],
     key_name: str,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Drain landed message files, updating per-key distinct counts, then stop."""
-    stream = (
-        spark.readStream.schema(LANDED_MESSAGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .format(fmt)
-        .load(landing_path)
-    )
+    session = spark.newSession()  # so that the caller's settings stay as they are
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    stream = stream_records(session, landing_path, LANDED_MESSAGE, fmt, max_files_per_trigger)
     counts = distinct_messages_per_key(stream, key_builder(stream), key_name)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,8 @@ Each micro-batch keeps the newest version per id, drops ids the table
 already holds, derives addresses and appends new files to the table. The
 anti join against the table makes a replayed micro-batch add nothing, so
 appends are idempotent across retries and restarts. Stream state stays
-empty: the table itself is the record of what has been stored.
+empty: the table itself is the record of what has been stored. Only its ids
+are read, once per micro-batch, and micro-batches are sized by bytes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from inboxlens.operators.flatten import latest_batch_versions, latest_message_versions, split_batches
 from inboxlens.plans.ingest import enriched_rows
 from inboxlens.schemas import BATCH_RESPONSE, LANDED_MESSAGE, REJECT
+from inboxlens.sources.landed import stream_records
 from inboxlens.sources.tables import append_rows, load_emails
 
 
@@ -51,16 +53,11 @@ def sync_message_stream(
     landing_path: str,
     table_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Drain landed message files into the table at ``table_path``, then stop."""
-    stream = (
-        spark.readStream.schema(LANDED_MESSAGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .format(fmt)
-        .load(landing_path)
-    )
+    stream = stream_records(spark, landing_path, LANDED_MESSAGE, fmt, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -79,7 +76,7 @@ def sync_batch_response_stream(
     table_path: str,
     rejects_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Drain landed batch responses into the table; rejected parts go to ``rejects_path``.
@@ -88,12 +85,7 @@ def sync_batch_response_stream(
     mode, so a replayed micro-batch rewrites the same parts instead of adding
     them twice.
     """
-    stream = (
-        spark.readStream.schema(BATCH_RESPONSE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .format(fmt)
-        .load(landing_path)
-    )
+    stream = stream_records(spark, landing_path, BATCH_RESPONSE, fmt, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
