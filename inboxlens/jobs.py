@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.times import utc_date, utc_datetime
-from inboxlens.operators import enrich, flatten, selection, sync
+from inboxlens.operators import archive, enrich, flatten, selection, sync
 from inboxlens.plans import ingest, reports
 from inboxlens.session import new_output_dir
 from inboxlens.sources import landed, tables
@@ -256,6 +256,11 @@ def contact_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.contact_directory(emails(spark, tables_dir))
 
 
+def storage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fills the mailbox, by sender, domain and in all."""
+    return reports.storage_report(emails(spark, tables_dir))
+
+
 def _inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.inbox_dataset(emails(spark, tables_dir), "INBOX")
 
@@ -470,7 +475,8 @@ def mailbox_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = ingest.ingest_and_enrich(mail_messages(spark, tables_dir), emails(spark, tables_dir))
     found = reports.mailbox_reports(tables.write_snapshot(result, f"{out}/emails"))
     for name, report in found.items():
-        tables.write_csv(report, f"{out}/{name}")
+        found[name] = tables.write_ordered(report, f"{out}/{name}-rows")
+        tables.write_csv(found[name], f"{out}/{name}")
     return reports.report_overview(found)
 
 
@@ -486,6 +492,62 @@ def append_messages_to_table(spark: SparkSession, landed_path: str, table_path_:
     return tables.load_emails(spark, table_path_)
 
 
+# The complete archive: every message from whatever source it came.
+
+
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.message_versions(
+        mail_messages(spark, tables_dir), mail_threads(spark, tables_dir), batch_responses(spark, tables_dir), emails(spark, tables_dir)
+    )
+
+
+def consolidate(spark: SparkSession, messages: DataFrame, threads: DataFrame, batches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Merge stored and landed messages into a new snapshot; rejected batch parts go to their own output.
+
+    With that snapshot as ``stored``, a second run gives the same rows again.
+    """
+    out = new_output_dir(spark, "archive_consolidation")
+    flatten.batch_rejects(batches).write.parquet(f"{out}/rejects")
+    newest = archive.newest_versions(archive.message_versions(messages, threads, batches, stored))
+    return tables.write_snapshot(enrich.enrich_addresses(newest), f"{out}/emails")
+
+
+def archive_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every message ever stored or landed, with addresses."""
+    return consolidate(
+        spark, mail_messages(spark, tables_dir), mail_threads(spark, tables_dir), batch_responses(spark, tables_dir), emails(spark, tables_dir)
+    )
+
+
+def sync_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next sync should do about each known id; ids to fetch also go, in batches, to their own table."""
+    out = new_output_dir(spark, "sync_audit")
+    found = tables.write_snapshot(archive.sync_status(message_listing(spark, tables_dir), _versions(spark, tables_dir)), f"{out}/status")
+    fetch = tables.write_snapshot(archive.fetch_batches(found), f"{out}/fetch")
+    columns = ["msg_id", "is_listed", "is_landed", "is_stored", "status"]
+    settled = found.where("status != 'fetch'").select(*columns)
+    wanted = fetch.select("msg_id", F.lit(True).alias("is_listed"), F.lit(False).alias("is_landed"), F.lit(False).alias("is_stored"), F.lit("fetch").alias("status"), "page_no", "batch_no")
+    return wanted.unionByName(settled, allowMissingColumns=True)
+
+
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each message's labels changed over its stored and landed versions."""
+    return archive.label_history(_versions(spark, tables_dir))
+
+
+def open_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threads of the complete archive that wait for an answer."""
+    columns = ["msg_id", "thread_id", "label_ids", "raw_from", "raw_to", "raw_cc", "raw_bcc", "date_ts", "raw_subject"]
+    newest = archive.newest_versions(_versions(spark, tables_dir).select(*columns, "newness"))
+    rows = enrich.with_addresses(newest, ["from", "to", "cc", "bcc"]).drop("raw_from", "raw_to", "raw_cc", "raw_bcc")
+    return archive.open_conversations(tables.write_snapshot(rows, f"{new_output_dir(spark, 'open_conversations')}/archive"))
+
+
+def subscription_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newsletters and lists that still land, how much stays unread, and where to unsubscribe."""
+    return archive.subscriptions(mail_messages(spark, tables_dir), mail_threads(spark, tables_dir), batch_responses(spark, tables_dir))
+
+
 # Exports.
 
 ADDRESS_LIST_COLUMNS = [

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from inboxlens.functions.messages import has_label
-from inboxlens.functions.times import MS_PER_DAY
+from inboxlens.operators.running import with_running_sums
 
 
 def threads_matching(emails: DataFrame, predicate: Column | str) -> DataFrame:
@@ -64,26 +63,10 @@ def cap_threads(emails: DataFrame, max_threads: int) -> DataFrame:
     """Rows of the ``max_threads`` most recently active threads, with ``thread_rank``.
 
     Threads rank by their greatest non-NULL time, descending (threads without
-    a time last), then by ``thread_id``. A thread's rank is the number of
-    threads on later UTC days plus its place within its own day, so no task
-    sorts the threads of all days. Counting stops at the day that reaches
-    ``max_threads``; earlier days are left out before ranking.
+    a time last), then by ``thread_id``. Ranks come from ranges of that order,
+    so no task sorts all threads, nor all those of a day or without a time.
     """
     per_thread = emails.groupBy("thread_id").agg(F.max("date_ts").alias("_last_ts"))
-    per_thread = per_thread.withColumn("_day", F.floor(F.col("_last_ts") / F.lit(MS_PER_DAY)))
-    later, before = 0, []
-    days = per_thread.groupBy("_day").count().orderBy(F.col("_day").desc_nulls_last())
-    for day, threads in days.toLocalIterator():
-        if later >= max_threads:
-            break
-        before.append((day, later))
-        later += threads
-    before = emails.sparkSession.createDataFrame(before, "_of long, _later long")
-    within = Window.partitionBy("_day").orderBy(F.col("_last_ts").desc_nulls_last(), F.col("thread_id").asc())
-    ranked = (
-        per_thread.join(before, F.col("_day").eqNullSafe(F.col("_of")))
-        .withColumn("thread_rank", (F.col("_later") + F.row_number().over(within)).cast("int"))
-        .where(F.col("thread_rank") <= max_threads)
-        .select("thread_id", "thread_rank")
-    )
-    return emails.join(ranked, "thread_id", "inner")
+    order = [F.col("_last_ts").desc_nulls_last(), F.col("thread_id").asc()]
+    ranked = with_running_sums(per_thread, order, {"thread_rank": F.lit(1)}).where(F.col("thread_rank") <= max_threads)
+    return emails.join(ranked.select("thread_id", F.col("thread_rank").cast("int").alias("thread_rank")), "thread_id", "inner")

@@ -27,7 +27,10 @@ from inboxlens.functions.messages import has_label
 from inboxlens.functions.times import cutoff_ms, days_span, is_recent, utc_date, utc_datetime, utc_week
 from inboxlens.operators.enrich import with_addresses
 from inboxlens.operators.selection import filter_by_label
+from inboxlens.operators.running import with_running_sums
 from inboxlens.operators.skew import ROWS_PER_SPLIT, join_key_summary
+from inboxlens.session import new_output_dir
+from inboxlens.sources.tables import write_snapshot
 
 # As-of time and look-back window of the recent-activity reports.
 DEFAULT_AS_OF = _dt.datetime(2026, 11, 1, tzinfo=_dt.timezone.utc)
@@ -303,9 +306,9 @@ def messages_with_sender_activity(emails: DataFrame, rows_per_split: int = ROWS_
     """Each message with its sender's overall latest and earliest time.
 
     The per-sender bounds come from a hash aggregate (partial counts
-    map-side) and are joined back on the sender. A sender with more than
-    ``rows_per_split`` messages is split over several tasks by salting, so
-    a sender holding a large share of the mail does not land in one task.
+    map-side), are written once and joined back on the sender. A sender with
+    more than ``rows_per_split`` messages is split over several tasks by
+    salting, so a sender holding a large share of the mail does not land in one task.
     """
     enriched = with_addresses(emails, ["from"]).select(
         "msg_id", F.col("from_addr").alias("email_from"), "date_ts"
@@ -315,6 +318,7 @@ def messages_with_sender_activity(emails: DataFrame, rows_per_split: int = ROWS_
         F.min("date_ts").alias("min_date_ts"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    bounds = write_snapshot(bounds, new_output_dir(emails.sparkSession, "sender_bounds"))
     joined = join_key_summary(enriched, bounds, "email_from", "msg_id", "_rows", rows_per_split)
     return joined.select("msg_id", "email_from", "date_ts", "max_date_ts", "min_date_ts")
 
@@ -345,6 +349,37 @@ def sender_reply_ratio(emails: DataFrame) -> DataFrame:
     )
 
 
+def storage_report(emails: DataFrame) -> DataFrame:
+    """Stored bytes per sender, per sender domain and in all, with running shares from the largest down.
+
+    The mailbox has one row even when it is empty; shares are NULL where nothing is stored.
+    """
+    spark = emails.sparkSession
+    size = F.coalesce(F.sum("total_size"), F.lit(0)).alias("total_size")
+    rows = with_addresses(emails, ["from"]).select(F.col("from_addr").alias("email_from"), "from_2ld", F.col("size_est").alias("total_size"))
+    senders = write_snapshot(rows.groupBy("from_2ld", "email_from").agg(_rows().alias("num_emails"), size), new_output_dir(spark, "storage"))
+    count = F.coalesce(F.sum("num_emails"), F.lit(0)).alias("num_emails")
+    domains = senders.groupBy("from_2ld").agg(count, size).withColumn("email_from", F.lit(None).cast("string"))
+    num_emails, whole = senders.agg(count, size).first()
+    order = [F.desc("total_size"), F.asc("from_2ld"), F.asc("email_from")]
+    running = {"_running": F.col("total_size")}
+    mailbox = spark.createDataFrame([(None, None, num_emails, whole, whole)], "from_2ld string, email_from string, num_emails long, total_size long, _running long")
+    levels = {"mailbox": mailbox, "domain": with_running_sums(domains, order, running), "sender": with_running_sums(senders, order, running)}
+
+    def share(name: str) -> Column:
+        return (F.col(name) / F.lit(float(whole)) if whole else F.lit(None)).cast("double")
+
+    return reduce(
+        DataFrame.unionByName,
+        (
+            found.select(
+                F.lit(level).alias("level"), "from_2ld", "email_from", "num_emails", "total_size", share("total_size").alias("share"), share("_running").alias("running_share")
+            )
+            for level, found in levels.items()
+        ),
+    )
+
+
 def contact_directory(emails: DataFrame) -> DataFrame:
     """Per individual address: messages sent, received and in all, first and last contact.
 

@@ -64,6 +64,12 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_ordered(df: DataFrame, path: str) -> DataFrame:
+    """:func:`write_snapshot` of a sorted DataFrame, read back in its order."""
+    rows = write_snapshot(df, path).withColumn("_file", F.input_file_name()).withColumn("_line", F.monotonically_increasing_id())
+    return rows.orderBy("_file", "_line").select(*df.columns)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` as new Parquet files to the table folder at ``path``."""
     df.write.mode("append").parquet(path)
