@@ -12,9 +12,9 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows (text, label) outside the held-out fifth.
+    """At most ``max_rows`` rows (doc_id, text, label) outside the held-out fifth.
 
-    The ids are chosen by hash, so a rerun takes the same ones. Ids with a null or
+    The ids are chosen by hash, so a rerun takes the same ones; the rows' order is open. Ids with a null or
     contradictory label are left out, and of rows that repeat an id one is used.
     """
     ids = (
@@ -31,5 +31,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
         .join(F.broadcast(ids), F.col("doc_id") == F.col("sample_id"))  # at most max_rows ids
         .groupBy("sample_id")
         .agg(F.max(F.coalesce("text", F.lit(""))).alias("text"), F.first("label").alias("label"))
-        .select("text", "label")
+        .select(F.col("sample_id").alias("doc_id"), "text", "label")
     )

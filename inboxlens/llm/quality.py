@@ -88,11 +88,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 4_0
             for counts in term_counts(batch.column("text")):
                 label = batch.column("label").slice(row, len(counts)).cast(pa.int32())
                 flat = pa.FixedSizeListArray.from_arrays(pa.array(counts.ravel()), _TERMS).cast(pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([label, flat], ["label", "counts"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(counts)), label, flat], ["doc_id", "label", "counts"])
                 row += len(counts)
 
     sample = labelled_sample(documents, labels, "quality", max_labelled)
-    rows = sample.mapInArrow(count, "label int, counts array<float>").toArrow()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    rows = sample.mapInArrow(count, f"doc_id {id_type}, label int, counts array<float>").toArrow().sort_by("doc_id")
     targets = (rows.column("label").to_numpy() > 0).astype(np.float32)
     counts = np.concatenate([np.zeros(0, np.float32), *(c.values.to_numpy() for c in rows.column("counts").chunks)]).reshape(-1, _TERMS)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
@@ -108,6 +109,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 4_0
 def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
     """Add ``quality`` (0 to 1) for every whole text; null counts as empty.
 
+    A text without terms, such as an empty one, has no neighbours and gets the share of good
+    labels; of equally near documents, those with smaller ids vote.
     All columns are kept; an existing ``quality`` column is replaced. What is broadcast
     is bounded by the labelled sample. Without labelled documents every score is 0.5.
     """
@@ -124,10 +127,12 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
                 if not k:
                     scores.append(np.full(len(counts), 0.5))
                     continue
-                cosines = _unit(_weighted(counts, fitted.idf) @ fitted.basis) @ fitted.vectors.T
-                nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-                votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6).astype(np.float64) ** 4
-                scores.append((votes * fitted.labels[nearest]).sum(axis=1) / votes.sum(axis=1))
+                # Rounding makes equal vectors tie whatever block they are in; the place then decides.
+                cosines = np.round(_unit(_weighted(counts, fitted.idf) @ fitted.basis) @ fitted.vectors.T, 5).astype(np.float64)
+                nearest = np.argpartition(cosines * -1e5 + np.arange(len(fitted.labels)) / len(fitted.labels), k - 1, axis=1)[:, :k]
+                votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6) ** 4
+                found = (votes * fitted.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+                scores.append(np.where(counts.any(axis=1), found, fitted.labels.mean()))
             found = pa.array(np.clip(np.concatenate(scores), 0, 1))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "quality"])
 

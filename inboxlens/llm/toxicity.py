@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.llm.labelled import labelled_sample
-from inboxlens.llm.words import NON_ALPHANUMERIC, Words, mix, slices, split_words
+from inboxlens.llm.words import NON_ALPHANUMERIC, Words, mix, slices, split_words, unique
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def _document_features(texts: pa.Array, bits: int) -> Iterator[np.ndarray]:
         order = np.argsort(owners, kind="stable")
         bounds = np.searchsorted(owners[order], np.arange(len(part) + 1))
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(buckets[order[a:b]])
+            yield unique(buckets[order[a:b]])
 
 
 def train(
@@ -108,11 +108,13 @@ def fit_toxicity(
         for batch in batches:
             found = [x.astype(np.int32) for x in _document_features(batch.column("text"), bits)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["label", "buckets"]
+                [batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "label", "buckets"]
             )
 
     sample = labelled_sample(documents, labels, "toxic", max_labelled)
-    rows = sample.mapInArrow(extract, "label int, buckets array<int>").toArrow()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    # Training visits rows in order, so theirs must not depend on how Spark spreads them.
+    rows = sample.mapInArrow(extract, f"doc_id {id_type}, label int, buckets array<int>").toArrow().sort_by("doc_id")
     targets = rows.column("label").to_numpy() > 0
     found = [x.values.to_numpy() for chunk in rows.column("buckets").chunks for x in chunk]
     return train(found, targets, bits, alpha, beta, l1, l2, epochs)
@@ -143,7 +145,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                     known = place[found]
                     telling = np.flatnonzero(known)
                     hits.append(owner[telling] * (len(buckets) + 1) + known[telling])
-                once = np.unique(np.concatenate(hits))
+                once = unique(np.concatenate(hits))
                 owner, known = np.divmod(once, len(buckets) + 1)
                 if len(once):
                     total[row : row + len(part)] += np.bincount(owner, weights[known - 1], len(part))
