@@ -11,6 +11,7 @@ rates are stored in between.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,11 +43,14 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def fit_domains(documents: DataFrame, domains: list[str], label: str = "lang", max_labelled: int = 4_000) -> DomainModel:
-    """Learn from at most ``max_labelled`` documents whose ``label`` names a domain."""
+    """Learn from at most ``max_labelled`` documents whose ``label`` names a domain.
+
+    A domain that none of them has gets no share of any document, unless that holds for all.
+    """
     labels = documents.select("doc_id", F.col(label).alias("domain")).where(F.col("domain").isin(domains))
     sample = labelled_sample(documents, labels, "domain", max_labelled).toArrow()
     owner = {name: k for k, name in enumerate(domains)}
-    counts, seen = np.ones((len(domains), 2**_BITS)), np.ones(len(domains))
+    counts, seen = np.ones((len(domains), 2**_BITS)), np.zeros(len(domains))
     for batch in sample.to_batches():
         names = batch.column("label").to_pylist()
         for row, part in slices(batch.column("text")):
@@ -57,7 +61,9 @@ def fit_domains(documents: DataFrame, domains: list[str], label: str = "lang", m
                 counts[k] += np.bincount(found[words.first[i] : words.first[i + 1]], minlength=2**_BITS)
                 seen[k] += 1
     likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return DomainModel(tuple(domains), likelihoods.astype(np.float32), np.log(seen / seen.sum()))
+    seen = seen if seen.any() else np.ones(len(domains))
+    with np.errstate(divide="ignore"):
+        return DomainModel(tuple(domains), likelihoods.astype(np.float32), np.log(seen / seen.sum()))
 
 
 def add_memberships(documents: DataFrame, model: DomainModel, tokenizer_file: str) -> DataFrame:
@@ -127,6 +133,9 @@ def fit_rates(members: DataFrame, weights: np.ndarray, tolerance: float = 1e-4,
         steps.append(whiten @ (goal - current))
         reached = members.select(tokens.alias("t"), "membership", rate(steps).alias("rate"))
         current = np.array([x or 0.0 for x in reached.agg(*(F.sum(F.col("t") * F.col("rate") * s) for s in share)).first()])
+    missed = np.abs(current - goal).max() / max(goal.sum(), 1.0)
+    if missed > tolerance:
+        warnings.warn(f"after {len(steps)} steps a domain still misses its share of all tokens by {missed:.2%}", stacklevel=2)
     return steps
 
 
@@ -135,14 +144,19 @@ def mix_documents(documents: DataFrame, targets: dict[str, float], tokenizer_fil
 
     ``targets`` maps each domain to its positive share of all tokens. ``copies`` rounds the
     rate up or down by a hash of the row, so that expected totals hold, but never below 1:
-    no document is lost. Existing columns of these names are replaced.
+    no document is lost. Existing columns of these names are replaced. The share of a domain
+    without labelled documents goes to the others in proportion, with a warning.
     """
     spark = documents.sparkSession
     model = fit_domains(documents, list(targets), label)
+    present = np.isfinite(model.shares)
+    if not present.all():
+        absent = ", ".join(name for name, found in zip(targets, present) if not found)
+        warnings.warn(f"no documents are labelled {absent}; the other domains share its tokens", stacklevel=2)
     folder = new_output_dir(spark, "memberships")
     add_memberships(documents.drop("rate", "copies"), model, tokenizer_file).write.parquet(folder)
     members = spark.read.parquet(folder)
-    steps = fit_rates(members, np.array(list(targets.values()), float))
+    steps = fit_rates(members, np.array(list(targets.values()), float) * present)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     return members.withColumn("rate", rate(steps)).withColumn(
         "copies", F.greatest(F.lit(1), F.floor(F.col("rate") + chance).cast("int"))
