@@ -97,20 +97,17 @@ def evolve(
     """A sequence number for each length, starting from ``elite`` where one has arrived."""
     rng, sizes, least = np.random.default_rng(seed), lengths.tolist(), -(-int(lengths.sum()) // capacity)
 
-    def ordered(items: np.ndarray, blur: float) -> np.ndarray:
-        return items[np.argsort(-lengths[items] * (1 + blur * rng.random(len(items))), kind="stable")]
-
     def worth(bins: list[list[int]]) -> tuple[int, float]:
         return len(bins), -sum(sum(sizes[i] for i in held) ** 2 for held in bins)
 
     everything = np.arange(len(lengths))
-    if elite is None:
-        parents = [_best_fit([], ordered(everything, 0.0), sizes, capacity)]
-    else:
+    parents = []
+    if elite is not None:
         grouped = np.argsort(elite, kind="stable")
         parents = [[x.tolist() for x in np.split(grouped, np.flatnonzero(np.diff(elite[grouped])) + 1)]]
-    if len(parents[0]) > least:
-        parents += [_best_fit([], ordered(everything, 0.3), sizes, capacity) for _ in range(population - 1)]
+    if not parents or len(parents[0]) > least:
+        # The first groupings are random, so what fills sequences well comes from crossover.
+        parents += [_best_fit([], rng.permutation(everything), sizes, capacity) for _ in range(population - len(parents))]
         parents.sort(key=worth)
     for _ in range(generations):
         if len(parents[0]) <= least:
@@ -118,7 +115,7 @@ def evolve(
         first, second = (parents[i] for i in rng.permutation(len(parents))[:2])
         fills = np.array([sum(sizes[i] for i in held) for held in second])
         full = np.flatnonzero(fills >= np.median(fills))
-        injected = [list(second[i]) for i in rng.permutation(full)[: max(1, len(full) // 3)]]
+        injected = [list(second[i]) for i in rng.permutation(full)[: max(1, len(full) // 2)]]
         double = np.zeros(len(lengths), bool)
         double[[i for held in injected for i in held]] = True
         kept, displaced = injected, []
@@ -127,7 +124,8 @@ def evolve(
                 displaced += [i for i in held if not double[i]]
             else:
                 kept.append(list(held))
-        child = _best_fit(kept, ordered(np.array(displaced, int), 0.1), sizes, capacity)
+        displaced = np.array(displaced, int)
+        child = _best_fit(kept, displaced[np.argsort(-lengths[displaced], kind="stable")], sizes, capacity)
         parents = sorted([*parents, child], key=worth)[:population]
     out = np.empty(len(lengths), np.int32)
     for number, held in enumerate(parents[0]):
@@ -135,11 +133,12 @@ def evolve(
     return out
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, block_items: int = 20_000, islands: int = 3, epochs: int = 2) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, block_items: int = 20_000, islands: int = 3, epochs: int = 2, level: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, which need a unique ``item`` and a ``length``.
 
     A block holds about ``block_items`` pieces whatever the table's size, so no task grows
-    with it; each block ends with at most one sequence that others might have filled.
+    with it. What is in the emptiest sequence of each block is then packed anew, together
+    with that of the other blocks; ``level`` counts how often that has happened.
     """
     spark = pieces.sparkSession
     short = pieces.where(F.col("length") < capacity).select("item", "length")
@@ -176,8 +175,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, block_items: int = 20_000, isl
     placed = spark.read.parquet(folder)
     best = placed.groupBy("block", "island").agg(F.max("bin").alias("last")).groupBy("block").agg(F.min(F.struct("last", "island")).alias("best"))
     chosen = placed.join(best.select("block", F.col("best.island").alias("island")), ["block", "island"]).select(
-        "item", (F.col("block") * F.lit(2**31) + F.col("bin")).alias("sequence_id"), "offset"
+        "item", "block", "length", (F.lit(level << 56) + F.col("block") * F.lit(2**31) + F.col("bin")).alias("sequence_id"), "offset"
     )
+    if blocks > 1:
+        fills = chosen.groupBy("block", "sequence_id").agg(F.sum("length").alias("fill"))
+        emptiest = fills.groupBy("block").agg(F.min_by("sequence_id", F.struct("fill", "sequence_id")).alias("sequence_id"))
+        chosen.join(emptiest.select("sequence_id"), "sequence_id", "left_semi").select("item", "length").write.parquet(f"{folder}-leftovers")
+        again = pack_pieces(spark.read.parquet(f"{folder}-leftovers"), capacity, block_items, islands, epochs, level + 1)
+        again = again.select("item", F.col("sequence_id").alias("new_id"), F.col("offset").alias("new_offset"))
+        chosen = chosen.join(again, "item", "left").withColumns(
+            {"sequence_id": F.coalesce("new_id", "sequence_id"), "offset": F.coalesce("new_offset", "offset")}
+        )
+    chosen = chosen.select("item", "sequence_id", "offset")
     return pieces.join(chosen, "item", "left").withColumns(
         {"sequence_id": F.coalesce("sequence_id", -1 - F.col("item")), "offset": F.coalesce("offset", F.lit(0).cast("long"))}
     )

@@ -125,12 +125,19 @@ def test_packing_holds_every_id_once(spark, odd_texts):
     assert packing.pack_documents(documents(spark, texts).limit(0), file).count() == 0
 
 
-def test_evolution_improves_on_best_fit():
-    # Best fit puts 6 with 4 or 3 as they come; the fewest sequences need exact pairs and triples.
-    lengths = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6] * 6)
-    numbers = packing.evolve(lengths, 60, seed=1, generations=200)
-    assert np.bincount(numbers, lengths).max() <= 60
-    assert numbers.max() + 1 <= 19  # the sum alone needs 18
+def test_packing_reaches_the_fewest_sequences(spark):
+    # From random groupings, crossover has to find those that leave no room for one sequence less.
+    lengths = np.random.default_rng(2).integers(50, 2_000, 3_000)
+    least = -(-int(lengths.sum()) // 4096)
+    first = packing.evolve(lengths, 4096, seed=1, generations=0)
+    numbers = packing.evolve(lengths, 4096, seed=1)
+    assert np.bincount(numbers, lengths).max() <= 4096
+    assert numbers.max() + 1 == least < first.max() + 1
+    lengths = lengths // 4  # short enough for small blocks to fill all sequences but one
+    pieces = spark.createDataFrame(list(enumerate(lengths.tolist())), "item long, length long")
+    found = packing.pack_pieces(pieces, 4096, block_items=300).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert all(r.n == r.end <= 4096 for r in found) and sum(r.n for r in found) == lengths.sum()
+    assert len(found) <= -(-int(lengths.sum()) // 4096) + 1  # the leftovers of ten blocks share sequences
 
 
 def test_token_counts_match_the_tokenizers_library(spark, odd_texts):
@@ -188,6 +195,39 @@ def test_mixture_reaches_its_targets(spark):
     assert mixing.mix_documents(docs.limit(0), {"aa": 0.5, "bb": 0.5}, file).count() == 0
 
 
+def test_mixture_without_documents_of_one_domain(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 30) if i % 4 else prose(rng, 30).replace("w", "v"), "aa" if i % 4 else "bb") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    with pytest.warns(UserWarning, match="labelled cc"):
+        mixed = mixing.mix_documents(docs, {"aa": 0.4, "bb": 0.4, "cc": 0.2}, file).collect()
+    assert max(r.copies for r in mixed) <= 4 and all(r.membership[2] == 0 for r in mixed)
+    tokens = [sum(r.n_tokens * r.rate * r.membership[k] for r in mixed) for k in (0, 1)]
+    assert tokens[0] == pytest.approx(tokens[1], rel=0.01)
+
+
+def test_missed_targets_are_reported(spark):
+    rows = [(10, [0.5, 0.5]), (10, [0.5, 0.5])]  # no rates can tell these domains apart
+    members = spark.createDataFrame(rows, "n_tokens long, membership array<double>")
+    with pytest.warns(UserWarning, match="misses its share"):
+        mixing.fit_rates(members, np.array([0.9, 0.1]))
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 20) + (" vilename" if i % 3 == 0 else "")) for i in range(300)] + [(300, "")]
+    marks = spark.createDataFrame([(i, i % 2, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    found = []
+    for parts in (2, 7):
+        docs = documents(spark, rows).repartition(parts, "text")
+        scored = quality.score_quality(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, marks)), quality.fit_quality(docs, marks))
+        found.append({r.doc_id: (r.toxicity, round(r.quality, 9)) for r in scored.collect()})
+    assert found[0] == found[1]
+    learnt = [i % 2 for i in range(300) if zlib.crc32(str(i).encode()) % 5]
+    assert found[0][300][1] == pytest.approx(np.mean(learnt))
+
+
 def test_mixture_counts_tokens_not_words(spark):
     from tokenizers import Tokenizer
 
