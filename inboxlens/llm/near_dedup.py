@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
 from inboxlens.llm.membership import bitmap_of, maybe_in
-from inboxlens.llm.words import shingles, slices, split_words
+from inboxlens.llm.words import shingles, slices, split_words, unique
 from inboxlens.session import new_output_dir
 
 #: A shingle at the start of more documents than this is frequent.
@@ -38,7 +38,7 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for _, part in slices(texts):
         found, first = shingles(split_words(part), size)
         for a, b in zip(first[:-1], first[1:]):
-            yield np.unique(found[a:b])
+            yield unique(found[a:b])
 
 
 def _class(found: np.ndarray) -> int | None:
@@ -62,8 +62,9 @@ def _frequent(documents: DataFrame, size: int, percent: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = [x[: 2 * ((100 - percent) * len(x) // percent) + 2] for x in _sets(batch.column("text"), size)]
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *starts]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *starts]))
+            opens = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[opens].view(np.int64)), pa.array(np.diff(opens, append=len(keys)))], ["key", "n"])
 
     counted = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return bitmap_of(counted.where(F.col("n") > _RARE).select("key"))
@@ -110,10 +111,15 @@ def _full_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("text").mapInArrow(read, "class long, shingles array<long>")
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """Index entries of more than one class, with the number of documents that have them."""
+def _shared(entries: DataFrame, folder: str) -> DataFrame:
+    """Index entries of more than one class, with the number of documents that have them.
+
+    Most entries belong to one class alone; a bitmap leaves them out before the join shuffles any.
+    """
     counts = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    return entries.join(counts.where("low != high").select("key", "n"), "key")
+    counts.where("low != high").select("key", "n").write.parquet(folder)
+    counts = entries.sparkSession.read.parquet(folder)
+    return maybe_in(entries, "key", counts.select("key")).join(counts, "key")
 
 
 def _similar(shared: Column, total: Column, percent: int) -> Column:
@@ -161,13 +167,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = saved(_prefixes(documents, size, percent), "prefixes")
-    first = saved(_shared(rows.select("class", F.explode("single").alias("key"))), "first-shingles")
+    first = saved(_shared(rows.select("class", F.explode("single").alias("key")), f"{folder}/first-counts"), "first-shingles")
     crowded = first.where(F.col("n") > _RARE).select("class").distinct()
     prefix = F.concat("single", "extended")
     count = F.size(prefix) - 1
     neighbours = F.zip_with(F.slice(prefix, 1, count), F.slice(prefix, 2, count), lambda one, next: F.xxhash64(one, next))
     pairs = maybe_in(rows.where(F.size("single") > 0), "class", crowded).select("class", F.explode(neighbours).alias("key"))
-    entries = saved(first.where(F.col("n") <= _RARE).unionByName(_shared(pairs)).select("key", "class", "n").distinct(), "index")
+    entries = saved(first.where(F.col("n") <= _RARE).unionByName(_shared(pairs, f"{folder}/pair-counts")).select("key", "class", "n").distinct(), "index")
 
     classes = saved(
         rows.where("class is not null")
