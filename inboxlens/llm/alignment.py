@@ -65,7 +65,7 @@ class Aligner:
         self._pieces = SentencePieceProcessor(model_proto=piece_model)
         self._decoded = _byte_level(self._bytes), _sentencepiece(self._pieces)
         self._sizes = tuple(np.array([len(x) for x in decoded]) for decoded in self._decoded)
-        self._known = WordPool()
+        self._known = WordPool(1 << 22)
 
     def _tokens(self, text: str, data: bytes) -> list[tuple[np.ndarray, np.ndarray]] | None:
         """Ids and byte ends by both tokenizers; None where ids don't decode to the text."""
@@ -183,7 +183,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            for row, part in slices(batch.column("text"), 1 << 20):
+            for row, part in slices(batch.column("text"), 1 << 19):
                 runs, first = aligner.align(part)
                 last, of_b = runs & 1 > 0, runs & 2 > 0
                 columns = []
@@ -232,6 +232,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # Spark may reuse a worker that still holds one
         for batch in batches:
             for _, _, columns in _groups(batch):
                 pairs = np.sort(_linked(*(values for values, _ in columns)))
