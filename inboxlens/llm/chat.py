@@ -1,7 +1,7 @@
 """Format chat records of different layouts for training, and read them back.
 
 A layout is recognised by its fingerprint, a hash of the sorted paths of its nested fields,
-which selects a declarative mapping to canonical turns. The template marks turns with
+which selects a declarative mapping to canonical turns. Fields of no layout don't count. The template marks turns with
 control strings. Where a text holds such a string itself, it is escaped reversibly, so a
 turn can't end early or forge another.
 """
@@ -51,21 +51,18 @@ def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-_BY_FINGERPRINT = {fingerprint(paths): turns for paths, turns in MAPPINGS.items()}
-
-
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """conv_id and turns of records in any known layout; the conv_id column isn't part of it.
+    """conv_id and turns of records in any known layout; conv_id and further fields aren't part of it.
 
-    An unknown layout raises a ValueError that names its paths. Null texts, roles and
+    A layout that no mapping fits, or more than one, raises a ValueError that names its paths. Null texts, roles and
     lists of turns become empty ones.
     """
     paths = field_paths(records.drop("conv_id").schema)
-    turns = _BY_FINGERPRINT.get(fingerprint(paths))
-    if turns is None:
-        raise ValueError(f"no mapping for a layout with the fields {', '.join(paths)}")
+    fitting = [turns for known, turns in MAPPINGS.items() if fingerprint([p for p in paths if p in known]) == fingerprint(known)]
+    if len(fitting) != 1:
+        raise ValueError(f"{'several mappings' if fitting else 'no mapping'} for a layout with the fields {', '.join(paths)}")
     filled = F.transform(
-        F.coalesce(F.expr(turns).cast(_TURNS), F.array().cast(_TURNS)),
+        F.coalesce(F.expr(fitting[0]).cast(_TURNS), F.array().cast(_TURNS)),
         lambda t: F.struct(F.coalesce(t.role, F.lit("")).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")),
     )
     return records.select("conv_id", filled.alias("turns"))
