@@ -3,7 +3,8 @@
 ARC records have a header line whose fields the archive's version block names, and a
 declared length. Each becomes a WARC record with a made identifier, ISO time, type and
 payload digest. A capture whose payload an earlier record holds becomes a revisit of it.
-Archives are read whole, one file at a time, so files should fit a task's memory.
+Each record is a gzip member of its own, so tools can read one by its place in the file.
+Archives are read whole, one file at a time, so those written hold a bounded number of bytes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _BATCH_BYTES = 8 << 20
 #: Payloads below this many bytes are always stored.
 _LEAST_REVISIT = 100
 
+#: A revisit of a record with the same payload.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 _ARC = "url string, ip string, date string, mime string, headers string, payload binary"
 _WARC = "record_type string, record_id string, refers_to string, url string, date string, digest string, payload_bytes long, headers string, payload binary"
 
@@ -75,15 +79,16 @@ def parse_warc(data: bytes) -> Iterator[tuple[str, str, str | None, str, str, st
 
 
 def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
+    schema = f"archive string, number long, {schema}"
     names = [field.split(" ")[0] for field in schema.split(", ")]
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 data = content.as_buffer().to_pybytes()
                 rows, size = [], 0
-                for row in parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
-                    rows.append(row)
+                for number, row in enumerate(parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)):
+                    rows.append((path, number, *row))
                     size += len(row[-1])
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows))), schema=arrow)
@@ -93,11 +98,11 @@ def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
 
     types = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     arrow = pa.schema([(name, types[field.split(" ")[1]]) for name, field in zip(names, schema.split(", "))])
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(records, schema)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(records, schema)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all ARC files in a folder, plain or gzipped, of either version."""
+    """Records of all ARC files in a folder, plain or gzipped, of either version, with their file and number in it."""
     return _read(spark, path, parse_arc, _ARC)
 
 
@@ -110,33 +115,56 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"\r\n{name}: "), value)
 
 
-def convert_arc(records: DataFrame, order: Column, target: str | None = None) -> str:
+def _members(records: DataFrame) -> DataFrame:
+    """Each record as a gzip member without its last byte, which is 0."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = []
+            for record in batch.column("record"):
+                member = gzip.compress(record.as_buffer(), mtime=0)
+                if member[-1]:  # the length takes four bytes from 16 MB on; an empty member follows
+                    member += gzip.compress(b"", mtime=0)
+                members.append(member[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+
+    return records.select("record").mapInArrow(compress, "value binary")
+
+
+def convert_arc(records: DataFrame, order: Column, target: str | None = None, file_bytes: int = 64 << 20) -> str:
     """Write records of :func:`read_arc` as gzipped WARC files and return their folder.
 
-    Of records with equal payloads of at least 100 bytes, the first by ``order`` (the URL
-    and date decide ties) is a response and the others are revisits that refer to it.
-    Smaller payloads are always responses. A date that is no time of 14 digits becomes
+    Of records with equal payloads of at least 100 bytes, the first by ``order`` (URL, date
+    and place in the archives decide ties) is a response and the others are revisits that refer
+    to it. Smaller payloads are always responses. A date that is no time of 14 digits becomes
     1970-01-01. The extension field WARC-Payload-Length keeps a revisit's full length.
+    Files hold about ``file_bytes`` of payloads each, and their names end in .txt.
     """
     spark = records.sparkSession
     target = target or new_output_dir(spark, "warc")
-    identity = F.sha2(F.concat_ws("\n", "url", "date", "headers", F.sha2("payload", 256)), 256)
+    identity = F.sha2(F.concat_ws("\n", "archive", "number", "url", "date", F.sha2("payload", 256)), 256)
     urn = F.regexp_replace(identity, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*$", "<urn:uuid:$1-$2-$3-$4-$5>")
     rows = records.select(
         "*", order.alias("order"), F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("bytes"), urn.alias("record_id")
     )
-    place = F.struct("order", "url", "date", "record_id")
-    first = rows.where(F.col("bytes") >= _LEAST_REVISIT).groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    first = first.where("n > 1").select("digest", "first")
+    place = F.struct("order", "url", "date", "archive", "number", "record_id")
+    payloads = new_output_dir(spark, "warc-payloads")
+    rows.groupBy("digest", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("n")).write.parquet(payloads)
+    first = spark.read.parquet(payloads)
+    files = -(-(first.agg(F.sum("bytes")).first()[0] or 0) // file_bytes) or 1  # a revisit holds no payload
+    first = first.where((F.col("n") > 1) & (F.col("bytes") >= _LEAST_REVISIT)).select("digest", "first")
     rows = rows.join(first, "digest", "left").withColumn("again", F.coalesce(place != F.col("first"), F.lit(False)))
-    time = F.coalesce(F.try_to_timestamp("date", F.lit("yyyyMMddHHmmss")), F.timestamp_seconds(F.lit(0)))
+    # Text and a type without time zone, so that the session's clock changes shift nothing.
+    time = F.regexp_replace("date", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6")
+    valid = F.col("date").rlike(r"^\d{14}$") & time.try_cast("timestamp_ntz").isNotNull()
+    time = F.when(valid, time).otherwise("1970-01-01T00:00:00")
     block = F.concat(F.encode("headers", "UTF-8"), F.lit(_END), F.when(F.col("again"), F.lit(b"")).otherwise(F.col("payload")))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "),
         F.when(F.col("again"), "revisit").otherwise("response"),
         _header("WARC-Record-ID", F.col("record_id")),
-        F.when(F.col("again"), _header("WARC-Refers-To", F.col("first.record_id"))).otherwise(""),
-        _header("WARC-Date", F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.when(F.col("again"), F.concat(_header("WARC-Refers-To", F.col("first.record_id")), _header("WARC-Profile", F.lit(_SAME_PAYLOAD)))).otherwise(""),
+        _header("WARC-Date", F.concat(time, F.lit("Z"))),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-IP-Address", F.col("ip")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
@@ -145,9 +173,10 @@ def convert_arc(records: DataFrame, order: Column, target: str | None = None) ->
         _header("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n\r\n"),
     )
-    # A record ends with two line breaks, so the text writer's separator completes it.
-    whole = rows.withColumn("block", block).select(F.concat(F.encode(head, "UTF-8"), "block").cast("string").alias("value"))
-    whole.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(target)
+    whole = rows.withColumn("block", block).select(F.concat(F.encode(head, "UTF-8"), "block", F.lit(_END)).alias("record"))
+    # The text writer's separator completes each member.
+    members = _members(whole).repartition(files, F.xxhash64("value"))
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").text(target)
     return target
 
 
