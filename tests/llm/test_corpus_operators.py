@@ -5,6 +5,7 @@ All documents, chats and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
@@ -89,6 +90,29 @@ def test_near_duplicates_match_brute_force(spark, odd_texts, size, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), smallest[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_of_long_documents(spark):
+    rng = random.Random(21)
+    texts = []
+    for words in (990, 1_020, 2_040, 5_000):  # near copies fall on both sides of a power of two
+        base = [f"w{rng.randrange(10**6)}" for _ in range(words)]
+        for edits in (0, 0.01, 0.02, 0.025, 0.03, 0.05):
+            copy = [f"e{rng.randrange(10**6)}" if rng.random() < edits else w for w in base]
+            texts.append((len(texts), " ".join(copy + [f"x{rng.randrange(10**6)}" for _ in range(rng.randrange(60))])))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts}
+    smallest = {i: i for i in sets}
+    for _ in range(6):
+        for a in sets:
+            for b in sets:
+                shared = len(sets[a] & sets[b])
+                if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+                    smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    docs = documents(spark, texts)
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == smallest
+    assert 4 < len(set(smallest.values())) < len(texts)
+    kept = near_dedup.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
@@ -279,6 +303,10 @@ def test_chats_come_back_exactly(spark):
     found = {r.conv_id: r for r in chat.read_back(chat.format_chats([pair, listed])).collect()}
     assert found[1].turns_sha256 == found[2].turns_sha256 == hashlib.sha256(b"user\nq\nassistant\na\n").hexdigest()
     assert found[3].n_turns == 0 and found[None].loss_chars == 0
+    extra = pair.selectExpr("*", "'x' AS colour", "1 AS turns")
+    assert chat.read_back(chat.format_chats([extra])).collect() == chat.read_back(chat.format_chats([pair])).collect()
+    with pytest.raises(ValueError, match="several"):
+        chat.canonical_turns(pair.selectExpr("*", "prompt AS instruction", "prompt AS input", "completion AS output"))
     with pytest.raises(ValueError, match="colour"):
         chat.canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, colour string"))
 
@@ -307,6 +335,37 @@ def test_archives_convert_and_read_back(spark, scratch_dir):
     }
 
 
+def test_repeated_captures_and_their_files(spark, scratch_dir):
+    page = b"HTTP/1.0 200 OK\r\n\r\n" + b"made-up page " * 20
+    big = b"HTTP/1.0 200 OK\r\n\r\n" + b"0123456789abcdef" * (1 << 20)  # its length takes all four bytes
+    blocks = [(b"20010401023000", page)] * 3 + [(b"20010401023000", big), (b"20011301000000", b"HTTP/1.0 200 OK\r\n\r\n")]
+    with open(f"{scratch_dir}/a.arc", "wb") as file:
+        file.write(b"".join(b"http://a.example/ 192.0.2.1 %s text/html %d\n%s\n" % (date, len(b), b) for date, b in blocks))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where 02:30 of that day doesn't exist
+    try:
+        target = warc.convert_arc(warc.read_arc(spark, scratch_dir), F.lit(0), file_bytes=1 << 20)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    found = warc.read_warc(spark, target).collect()
+    stored = [r for r in found if r.payload_bytes == 260 and r.record_type == "response"]
+    assert [r.refers_to for r in found if r.record_type == "revisit"] == [stored[0].record_id] * 2 and len(stored) == 1
+    assert len({r.record_id for r in found}) == 5 and max(len(r.payload) for r in found) == 16 << 20
+    assert sorted(r.date for r in found) == ["1970-01-01T00:00:00Z"] + ["2001-04-01T02:30:00Z"] * 4
+    files = [open(path, "rb").read() for path in glob.glob(f"{target.removeprefix('file:')}/part-*")]
+    assert len(files) > 1
+    members = []
+    for data in files:
+        while data:
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(data))
+            data = member.unused_data
+    members = [m for m in members if m]
+    assert len(members) == 5 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    assert sum(b"\r\nWARC-Profile: http" in m for m in members) == 2
+    assert warc.read_warc(spark, warc.convert_arc(warc.read_arc(spark, scratch_dir).limit(0), F.lit(0))).count() == 0
+
+
 def test_words_are_split_by_ascii_space_only():
     words = split_words(pa.array(["a b c", None, "", "\x0bA\x1cz "]))
     assert np.diff(words.first).tolist() == [2, 0, 0, 1]
