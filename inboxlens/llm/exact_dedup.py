@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.llm.membership import maybe_in
+from inboxlens.llm.membership import maybe_in, surely_not_in
 from inboxlens.session import new_output_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -98,7 +98,15 @@ def find_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = l
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
     """The documents whose text no other kept row has, with their columns unchanged."""
-    stay = find_duplicates(documents).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha256"))
+    spark = documents.sparkSession
+    folder = new_output_dir(spark, "exact-dedup-kept")
+    stay = find_duplicates(documents).where("kept")
+    stay.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha"), "group_size").write.parquet(folder)
+    stay = spark.read.parquet(folder)
+    copied = stay.where("group_size > 1").select("__sha")
     rows = documents.select("doc_id", F.sha2(normalised(), 256).alias("__sha256"), F.struct(*documents.columns).alias("__row"))
-    found = rows.join(stay.withColumnRenamed("__sha256", "__sha"), F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__sha256") == F.col("__sha")))
-    return found.groupBy("doc_id", "__sha256").agg(F.first("__row").alias("__row")).select("__row.*")
+    # Only texts that may have copies are shuffled; all others stay where they are.
+    alone = surely_not_in(rows, "__sha256", copied).select("__row")
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__sha256") == F.col("__sha"))
+    chosen = maybe_in(rows, "__sha256", copied).join(stay, same).groupBy("doc_id", "__sha256").agg(F.first("__row").alias("__row"))
+    return alone.unionByName(chosen.select("__row")).select("__row.*")
