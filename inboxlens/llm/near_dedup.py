@@ -9,7 +9,8 @@ of neighbouring shingles: similar sets differ in too few places to break all of
 Documents with equal sets are one class from the start. Within an index entry, each class
 is first compared with one hub. Classes that this connects need no further comparison, so
 a large group of copies costs about one comparison each. The remaining pairs have to pass
-bounds on set sizes and on a 512-bit parity sketch before their sets are intersected.
+bounds on set sizes and on a 512-bit parity sketch, long documents also on a longer sketch
+of about a bit a shingle, before their sets are intersected.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
-from inboxlens.llm.membership import bitmap_of, maybe_in
+from inboxlens.llm.membership import bitmap_of, maybe_in, surely_not_in
 from inboxlens.llm.words import shingles, slices, split_words, unique
 from inboxlens.session import new_output_dir
 
@@ -46,6 +47,13 @@ def _class(found: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if len(found) else None
 
 
+def _parities(found: np.ndarray) -> np.ndarray:
+    """For each residue of the shingles, whether their number is odd: at least a bit a shingle, in a power of two of words."""
+    words = max(_SKETCH_WORDS, 1 << max(0, len(found) - 1).bit_length() >> 6)
+    odd = np.bincount((found % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _list(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)
@@ -71,44 +79,46 @@ def _frequent(documents: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, class (null without words), both prefixes, and the sketch s0 to s7."""
+    """doc_id, n_shingles, class (null without words), both prefixes, the sketch s0 to s7, and a longer one of long documents."""
     shared = documents.sparkSession.sparkContext.broadcast(_frequent(documents, size, percent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         for batch in batches:
-            counts, classes, single, extended, sketches = [], [], [], [], []
+            counts, classes, single, extended, sketches, longer = [], [], [], [], [], []
             for found in _sets(batch.column("text"), size):
                 apart = (100 - percent) * len(found) // percent  # most shingles that a similar set changes
                 counts.append(len(found))
                 classes.append(_class(found))
-                parity = np.bincount((found % np.uint64(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
-                sketches.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+                parities = _parities(found)
+                sketches.append(np.bitwise_xor.reduce(parities.reshape(-1, _SKETCH_WORDS)).view(np.int64))
+                longer.append(parities if len(parities) > _SKETCH_WORDS else parities[:0])
                 at = found % np.uint64(8 * len(frequent))
                 late = (frequent[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
                 found = np.concatenate([found[~late], found[late]])
                 single.append(found[: apart + 1] if apart else found[:0])  # without changes, sets are equal
                 extended.append(found[apart + 1 : 2 * apart + 2] if apart else found[:0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), _list(single), _list(extended),
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), _list(single), _list(extended), _list(longer),
                  *map(pa.array, np.array(sketches, np.int64).reshape(-1, _SKETCH_WORDS).T)],
-                ["doc_id", "n_shingles", "class", "single", "extended", *_SKETCH],
+                ["doc_id", "n_shingles", "class", "single", "extended", "parities", *_SKETCH],
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_shingles long, class long, single array<long>, extended array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
+    schema = f"doc_id {id_type}, n_shingles long, class long, single array<long>, extended array<long>, parities array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
     return documents.select("doc_id", "text").mapInArrow(read, schema)
 
 
 def _full_sets(documents: DataFrame, size: int) -> DataFrame:
-    """class and all its shingles."""
+    """doc_id, class and all its shingles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_sets(batch.column("text"), size))
-            yield pa.RecordBatch.from_arrays([pa.array(map(_class, found), pa.int64()), _list(found)], ["class", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(_class, found), pa.int64()), _list(found)], ["doc_id", "class", "shingles"])
 
-    return documents.select("text").mapInArrow(read, "class long, shingles array<long>")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(read, f"doc_id {id_type}, class long, shingles array<long>")
 
 
 def _shared(entries: DataFrame, folder: str) -> DataFrame:
@@ -135,19 +145,21 @@ def _possible(percent: int) -> Column:
     return _similar(F.least("x.size", "y.size"), total, percent) & ((100 + percent) * apart <= (100 - percent) * total)
 
 
-def _with_like_starts(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose prefixes don't already differ in too many shingles.
-
-    What similar sets share of their first shingles lies in both extended prefixes.
-    """
+def _with_like_parities(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose longer sketches don't already differ in too many shingles."""
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    starts = maybe_in(rows, "class", wanted).join(wanted, "class", "left_semi").dropDuplicates(["class"])
-    starts = starts.select("class", F.size("single").alias("first"), F.concat("single", "extended").alias("prefix"), F.col("n_shingles").alias("size"))
-    both = pairs.join(starts.alias("x"), F.col("a") == F.col("x.class")).join(starts.alias("y"), F.col("b") == F.col("y.class"))
-    first = F.least("x.first", "y.first")
-    shared = F.size(F.array_intersect(F.slice("x.prefix", 1, first), "y.prefix")) + F.size(F.array_intersect(F.slice("y.prefix", 1, first), "x.prefix"))
-    total = F.col("x.size") + F.col("y.size")
-    return both.where((100 + percent) * (2 * first - shared) <= (100 - percent) * total).select("a", "b")
+    sketches = maybe_in(rows, "class", wanted).join(wanted, "class", "left_semi").dropDuplicates(["class"])
+    sketches = sketches.select("class", "parities", F.col("n_shingles").alias("size"))
+    both = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.class")).join(sketches.alias("y"), F.col("b") == F.col("y.class"))
+    words = F.least(F.size("x.parities"), F.size("y.parities"))  # similar sizes: at most twice as many in the other
+
+    def folded(parities: str) -> Column:
+        halves = F.zip_with(F.slice(parities, 1, words), F.slice(parities, words + 1, words), lambda one, other: one.bitwiseXOR(other))
+        return F.when(F.size(parities) > words, halves).otherwise(F.col(parities))
+
+    odd = F.zip_with(folded("x.parities"), folded("y.parities"), lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    apart = F.aggregate(odd, F.lit(0), lambda total, bits: total + bits)
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -185,11 +197,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) whose whole sets are similar; only their texts are read again."""
         pairs = saved(pairs, f"{name}-pairs")
-        pairs = saved(_with_like_starts(pairs, rows, percent), f"{name}-close-pairs")
+        pairs = saved(_with_like_parities(pairs, rows, percent), f"{name}-close-pairs")
         wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
         texts = maybe_in(documents.select("doc_id", "text"), "doc_id", wanted.select("smallest"))
-        sets = _full_sets(texts, size).join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"])
-        sets = saved(sets, f"{name}-sets")
+        named = wanted.select("class", F.col("smallest").alias("doc_id"))
+        sets = saved(_full_sets(texts, size).join(named, ["class", "doc_id"], "left_semi"), f"{name}-sets")
+        sets = sets.dropDuplicates(["class"])  # rows may repeat; the joins below use the same partitions
         one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
         other = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
         common = F.size(F.array_intersect("set_a", "set_b"))
@@ -199,12 +212,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     # The hub of an entry is the class whose entries are the most common: the text that others vary.
     support = entries.groupBy("class").agg(F.sum("n").alias("support"))
     hubs = entries.join(support, "class").groupBy("key").agg(F.max(F.struct("support", "class")).alias("hub"))
-    spokes = entries.join(hubs, "key").select(F.col("class").alias("a"), F.col("hub.class").alias("b")).where("a != b").distinct()
+    dealt = saved(entries.join(hubs, "key").select("key", "class", F.col("hub.class").alias("hub")).where("class != hub"), "spokes")
+    spokes = dealt.select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
     spokes = spokes.join(classes.alias("x"), F.col("a") == F.col("x.class")).join(classes.alias("y"), F.col("b") == F.col("y.class"))
     links = verified(spokes.where(_possible(percent)).select("a", "b"), "hub")
     joined = connected_components(links)
 
-    placed = entries.select("key", "class").join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    # Hubs have been compared with all others of their entries, so entries of two classes are done.
+    placed = dealt.select("key", "class").join(joined.withColumnRenamed("id", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
     placed = saved(placed.join(open_keys, "key", "left_semi").join(classes.drop("smallest"), "class"), "open-entries")
     x, y = placed.alias("x"), placed.alias("y")
@@ -226,6 +241,11 @@ def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     Where several rows share that doc_id, all of them stay.
     """
-    others = near_duplicates(documents, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("__id"))
+    spark = documents.sparkSession
+    folder = new_output_dir(spark, "near-duplicates-left-out")
+    others = near_duplicates(documents, size, percent).where("doc_id != component_id")
+    others.select(F.col("doc_id").alias("__id")).write.parquet(folder)
+    others = spark.read.parquet(folder)
     rows = documents.select("doc_id", F.struct(*documents.columns).alias("__row"))
-    return rows.join(others, F.col("doc_id") == F.col("__id"), "left_anti").select("__row.*")
+    doubtful = maybe_in(rows, "doc_id", others).join(others, F.col("doc_id") == F.col("__id"), "left_anti")
+    return surely_not_in(rows, "doc_id", others).unionByName(doubtful).select("__row.*")  # most documents aren't shuffled
