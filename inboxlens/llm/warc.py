@@ -10,6 +10,7 @@ Archives are read whole, one file at a time, so those written hold a bounded num
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -78,6 +79,12 @@ def parse_warc(data: bytes) -> Iterator[tuple[str, str, str | None, str, str, st
         )
 
 
+def _unzipped(data: bytes) -> bytes:
+    """All members; a reader takes them one by one, where gzip.decompress copies the rest for each."""
+    with gzip.GzipFile(fileobj=io.BytesIO(data)) as members:
+        return members.read()
+
+
 def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
     schema = f"archive string, number long, {schema}"
     names = [field.split(" ")[0] for field in schema.split(", ")]
@@ -87,7 +94,7 @@ def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 data = content.as_buffer().to_pybytes()
                 rows, size = [], 0
-                for number, row in enumerate(parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)):
+                for number, row in enumerate(parse(_unzipped(data) if data[:2] == b"\x1f\x8b" else data)):
                     rows.append((path, number, *row))
                     size += len(row[-1])
                     if size >= _BATCH_BYTES:
