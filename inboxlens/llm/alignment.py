@@ -164,6 +164,12 @@ def _aligner(byte_definition: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_definition, piece_model)
 
 
+def _release_aligner() -> None:
+    """Give back what an aligner took in this worker, which Spark may reuse for later steps."""
+    _aligner.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _list(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.int32)))
 
@@ -201,7 +207,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     return documents.select("doc_id", spaced.alias("text")).mapInArrow(read, f"doc_id {id_type}, {_GROUPS}")
 
 
-def _groups(batch: pa.RecordBatch, most: int = 1 << 19) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
+def _groups(batch: pa.RecordBatch, most: int = 1 << 17) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
     """Rows of a batch with about ``most`` tokens at a time: first and last row, and each list column's values and bounds."""
     columns = [batch.column(name) for name in ("a_ids", "b_ids", "a_counts", "b_counts")]
     bounds = [c.offsets.to_numpy() for c in columns]
@@ -232,7 +238,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _aligner.cache_clear()  # Spark may reuse a worker that still holds one
+        _release_aligner()
         for batch in batches:
             for _, _, columns in _groups(batch):
                 pairs = np.sort(_linked(*(values for values, _ in columns)))
@@ -263,6 +269,7 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast((codes[order], counts, counts == highest[b_ids]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_aligner()
         known, times, best = shared.value
         for batch in batches:
             for row, stop, columns in _groups(batch):

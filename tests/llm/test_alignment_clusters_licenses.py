@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inboxlens.llm import alignment, clusters, licenses
@@ -49,6 +50,15 @@ def grouped(text, aligner):
     ]
 
 
+def test_aligned_rows_are_summed_up_in_small_parts():
+    ids, ones = [[7] * 20_000] * 40, [[1] * 20_000] * 40
+    batch = pa.RecordBatch.from_pydict({"a_ids": ids, "b_ids": ids, "a_counts": ones, "b_counts": ones})
+    parts = list(alignment._groups(batch))
+    assert [row for row, _, _ in parts[1:]] == [stop for _, stop, _ in parts[:-1]]
+    assert sum(len(columns[0][0]) for _, _, columns in parts) == 800_000
+    assert max(len(columns[0][0]) for _, _, columns in parts) <= 1 << 17
+
+
 def test_alignment_matches_whole_texts(spark, tokenizer_files):
     rng = random.Random(8)
     letters = "ab Zé漢\U0001f600 \n\t\r\x20 　'.,-19x▁<s>\x00\x1c\x85ñ́"
