@@ -47,15 +47,14 @@ ADDRESS_LIST = "^" + ADDRESS + "(?:," + ADDRESS + r")*+\z"
 # A host that starts with four dot-separated groups of one to three digits.
 IPV4_PREFIX = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 
-# A header holding exactly one address, bare or as ``name <address>`` with a
-# plain display name: the common case, recognised in one pass.
+# A header holding exactly one address, as ``name <address>`` with a display name that is
+# plain, quoted or both, or bare: the common case, recognised in one pass. The address is group 1.
+_PLAIN_NAME = r'[^",:;()<>]*+'
 SINGLE_ADDRESS_HEADER = (
-    r'^[^",:;()<>]*<(' + ADDRESS + r')> *\z|^ *(' + ADDRESS + r') *\z'
+    "(?s)^(?:" + _PLAIN_NAME + "(?:" + QUOTED + _PLAIN_NAME + r")*+<(?=[^<>]*> *\z)| *+(?=[^<>]*\z))"
+    "(" + ADDRESS + r")>? *\z"
 )
 
-# Exactly one address and nothing else.
-ONE_ADDRESS = "^" + ADDRESS + r"\z"
-
 # Item boundaries inside a comma-joined list.
 _ITEM_START = r"(?<=^|,)"
 _ITEM_END = r"(?=,|\z)"
@@ -83,14 +82,14 @@ def normalized_addresses(raw: Column) -> Column:
     """Lowercased comma-joined addresses of a header, or ``''``.
 
     All or nothing: one invalid item empties the whole header. NULL, empty and
-    unparseable headers give ``''``. A header of one plain address (the usual
-    sender and delivery header) is recognised in a single pass; only other
-    headers go through the full item parse.
+    unparseable headers give ``''``. A header of one address (the usual sender
+    and delivery header) is recognised in a single pass; only other headers go
+    through the full item parse. Each step stands once in the expression, so it
+    runs at most once per header.
     """
-    single = F.regexp_replace(raw, SINGLE_ADDRESS_HEADER, "$1$2")
-    items = address_items(raw)
-    general = F.when(items.rlike(ADDRESS_LIST), F.lower(items)).otherwise(F.lit(""))
-    return F.when(single.rlike(ONE_ADDRESS), F.lower(single)).otherwise(general)
+    single = F.get(F.regexp_extract_all(raw, F.lit(SINGLE_ADDRESS_HEADER), F.lit(1)), F.lit(0))
+    listed = F.regexp_extract(address_items(raw), ADDRESS_LIST, 0)
+    return F.coalesce(F.lower(single), F.lower(listed), F.lit(""))
 
 
 def address_hosts(addresses: Column) -> Column:

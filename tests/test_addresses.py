@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from inboxlens.functions.addresses import address_columns
+from inboxlens.functions.addresses import address_columns, normalized_addresses
 
 # Raw header, address, host, second-level domain (all values made up).
 CASES = [
@@ -145,3 +145,13 @@ def test_enrichment_ignores_session_zone(spark, zone):
         assert _derive(spark, [CASES[2][0]]) == [CASES[2][1:]]
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_each_parsing_step_stands_once_in_the_expression(spark):
+    # Made-up headers.
+    rows = [('"Doe, Jane" <Jane@Example.com>',), ('Jane "J" Doe <jane@example.com> ',), ('"x" <a@b>, c@d',), ('"open <a@b>',), (None,)]
+    df = spark.createDataFrame(rows, "raw string").repartition(1)
+    parsed = df.select("raw", normalized_addresses(F.col("raw")).alias("addr"))
+    want = {rows[0][0]: "jane@example.com", rows[1][0]: "jane@example.com", rows[2][0]: "a@b,c@d", rows[3][0]: "a@b", None: ""}
+    assert dict(map(tuple, parsed.collect())) == want
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") <= 5
