@@ -1,17 +1,17 @@
-"""Running distinct-message counts over landed records, as stateful streams.
+"""Running distinct-message counts over landed records, as resumable streams.
 
 Each landed record is keyed by a value that is the same in every version of
-a message (its UTC day, or its sender). The stream drops repeated ids with
-``dropDuplicates`` and keeps a running count per key; both are stateful
-operators whose state lives in the checkpoint, so a restart neither loses
-nor double counts. No watermark is set, because old mail must never be
-dropped; the deduplication state therefore holds every id seen, which is
-what an exact distinct count requires. It lies on disk (RocksDB), so an
-executor's memory does not limit how many ids there are.
-
-Updated counts of micro-batch ``n`` are written to ``epoch=n`` (overwrite,
-so a replay rewrites the same rows); the current count of a key is its
-value in the latest epoch that updated it.
+a message (its UTC day, or its sender). A micro-batch keeps one row per id,
+drops ids that earlier micro-batches have counted, and counts the rest per
+key. Old mail is never dropped, so every id counted so far is kept, as an
+exact distinct count requires. The ids lie in Parquet files and are compared
+in one join per micro-batch, which spills to disk and costs far less per row
+than looking up each id in a state store.
+
+Micro-batch ``n`` writes its new ids to ``ids/epoch=n`` and their number per
+key to ``counts/epoch=n``. It compares with earlier epochs only and overwrites
+its own, so a replay rewrites the same rows and a restart neither loses nor
+double counts. The current count of a key is the sum over all epochs.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from inboxlens.functions.times import utc_date
 from inboxlens.schemas import LANDED_MESSAGE
 from inboxlens.sources.landed import stream_records
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def message_day(records: DataFrame) -> Column:
     """UTC day of a landed record's internal time, NULL when it is not an integer."""
@@ -41,9 +39,17 @@ def message_sender(records: DataFrame) -> Column:
 
 
 def distinct_messages_per_key(records: DataFrame, key: Column, key_name: str) -> DataFrame:
-    """Running number of distinct message ids per key; works on batch and stream input."""
-    keyed = records.select("id", key.alias(key_name)).dropDuplicates(["id"])
-    return keyed.groupBy(key_name).agg(F.count(F.lit(1)).alias("num_messages"))
+    """Number of distinct message ids per key."""
+    return _messages_per_key(_keyed_messages(records, key, key_name), key_name)
+
+
+def _keyed_messages(records: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """One row per message id with its key; copies collapse before the shuffle."""
+    return records.select("id", key.alias(key_name)).dropDuplicates(["id"])
+
+
+def _messages_per_key(messages: DataFrame, key_name: str) -> DataFrame:
+    return messages.groupBy(key_name).agg(F.count(F.lit(1)).alias("num_messages"))
 
 
 def run_distinct_count_stream(
@@ -57,18 +63,19 @@ def run_distinct_count_stream(
     fmt: str = "parquet",
 ) -> None:
     """Drain landed message files, updating per-key distinct counts, then stop."""
-    session = spark.newSession()  # so that the caller's settings stay as they are
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    stream = stream_records(session, landing_path, LANDED_MESSAGE, fmt, max_files_per_trigger)
-    counts = distinct_messages_per_key(stream, key_builder(stream), key_name)
+    stream = stream_records(spark, landing_path, LANDED_MESSAGE, fmt, max_files_per_trigger)
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/epoch={batch_id}")
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        messages = _keyed_messages(batch, key_builder(batch), key_name)
+        if batch_id > 0:
+            ids = batch.sparkSession.read.schema("id string, epoch long").parquet(f"{output_path}/ids")
+            counted = ids.where(F.col("epoch") < batch_id).select(F.col("id").alias("counted_id"))
+            messages = messages.join(counted, F.col("id").eqNullSafe(F.col("counted_id")), "left_anti")
+        new = _write_epoch(messages, f"{output_path}/ids", batch_id)
+        _write_epoch(_messages_per_key(new, key_name), f"{output_path}/counts", batch_id)
 
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
+        stream.writeStream.foreachBatch(count_new)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -78,10 +85,14 @@ def run_distinct_count_stream(
         raise query.exception()
 
 
+def _write_epoch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write the rows of one micro-batch in place of an earlier attempt's, and read them back."""
+    epoch = f"{path}/epoch={batch_id}"
+    rows.write.mode("overwrite").parquet(epoch)
+    return rows.sparkSession.read.schema(rows.schema).parquet(epoch)
+
+
 def current_counts(spark: SparkSession, output_path: str, key_name: str) -> DataFrame:
-    """The latest count of every key written by ``run_distinct_count_stream``."""
-    updates = spark.read.parquet(output_path)
-    latest = updates.groupBy(key_name).agg(
-        F.max_by("num_messages", "epoch").alias("num_messages")
-    )
-    return latest.select(key_name, F.col("num_messages").cast("long"))
+    """The current count of every key, from what ``run_distinct_count_stream`` wrote."""
+    new = spark.read.parquet(f"{output_path}/counts")
+    return new.groupBy(key_name).agg(F.sum("num_messages").alias("num_messages"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from inboxlens.plans import ingest
 from inboxlens.sources.tables import load_emails
@@ -51,3 +52,16 @@ def test_stream_counts_equal_batch_counts(spark, scratch_dir):
     batch = counts.distinct_messages_per_key(batch_df, counts.message_day(batch_df), "date")
     assert streamed == sorted(map(tuple, batch.collect()))
     assert dict(streamed)["2024-01-01"] == 3
+
+
+def test_stream_counts_need_no_state_store_and_survive_a_replay(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    records = golden_records()
+    landed_messages(spark, records).coalesce(1).write.parquet(landing)
+    results = []
+    for ckpt in (f"{scratch_dir}/first", f"{scratch_dir}/again"):  # the second run repeats micro-batch 0
+        counts.run_distinct_count_stream(spark, landing, out, ckpt, counts.message_day, "date")
+        assert not os.path.exists(f"{ckpt}/state")
+        results.append(sorted(map(tuple, counts.current_counts(spark, out, "date").collect()), key=repr))
+    assert results[0] == results[1]
+    assert sum(n for _, n in results[0]) == len({r["id"] if isinstance(r, dict) else r[0] for r in records})
