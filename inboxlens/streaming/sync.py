@@ -30,9 +30,9 @@ def stored_ids_among(stored: DataFrame, ids: DataFrame) -> DataFrame:
     return stored.select("msg_id").join(ids.select(F.col("id").alias("msg_id")), "msg_id", "left_semi")
 
 
-def _new_rows(spark: SparkSession, chosen: DataFrame, table_path: str) -> DataFrame:
+def _new_rows(spark: SparkSession, chosen: DataFrame, ids: DataFrame, table_path: str) -> DataFrame:
     stored = load_emails(spark, table_path)
-    known = stored_ids_among(stored, chosen.select("id"))
+    known = stored_ids_among(stored, ids)
     fresh = chosen.join(known.select(F.col("msg_id").alias("id")), "id", "left_anti")
     return enriched_rows(fresh)
 
@@ -60,12 +60,9 @@ def sync_message_stream(
     stream = stream_records(spark, landing_path, LANDED_MESSAGE, fmt, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            chosen = latest_message_versions(batch)
-            append_rows(_new_rows(spark, chosen, table_path), table_path)
-        finally:
-            batch.unpersist()
+        # The landed files are read twice, the first time only their ids: cheaper than to cache whole records.
+        chosen = latest_message_versions(batch)
+        append_rows(_new_rows(spark, chosen, batch.select("id"), table_path), table_path)
 
     _run(stream.writeStream.foreachBatch(store), checkpoint_path)
 
@@ -93,7 +90,7 @@ def sync_batch_response_stream(
             bodies, rejects = split_batches(batch)
             rejects.write.mode("overwrite").parquet(f"{rejects_path}/epoch={batch_id}")
             chosen = latest_batch_versions(bodies)
-            append_rows(_new_rows(spark, chosen, table_path), table_path)
+            append_rows(_new_rows(spark, chosen, chosen.select("id"), table_path), table_path)
         finally:
             batch.unpersist()
 

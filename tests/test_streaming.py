@@ -65,3 +65,14 @@ def test_stream_counts_need_no_state_store_and_survive_a_replay(spark, scratch_d
         results.append(sorted(map(tuple, counts.current_counts(spark, out, "date").collect()), key=repr))
     assert results[0] == results[1]
     assert sum(n for _, n in results[0]) == len({r["id"] if isinstance(r, dict) else r[0] for r in records})
+
+
+def test_stream_sync_caches_no_records(spark, scratch_dir, monkeypatch):
+    table, landing = f"{scratch_dir}/emails", f"{scratch_dir}/landing"
+    golden_emails(spark, {"m1"}).write.parquet(table)
+    landed_messages(spark, golden_records({"m1", "m2"})).write.parquet(landing)
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df) or df)
+    sync.sync_message_stream(spark, landing, table, f"{scratch_dir}/ckpt")
+    assert sorted(r.msg_id for r in load_emails(spark, table).collect()) == ["m1", "m2"]
+    assert not cached
