@@ -85,7 +85,8 @@ def sync_batch_response_stream(
     stream = stream_records(spark, landing_path, BATCH_RESPONSE, fmt, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # One task reads a landed file's row group, which may hold every response: spread them before they are unpacked.
+        batch = batch.repartition("batch_id").persist()
         try:
             bodies, rejects = split_batches(batch)
             rejects.write.mode("overwrite").parquet(f"{rejects_path}/epoch={batch_id}")

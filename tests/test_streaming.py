@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from inboxlens.plans import ingest
 from inboxlens.sources.tables import load_emails
 from inboxlens.streaming import counts, sync
@@ -76,3 +78,25 @@ def test_stream_sync_caches_no_records(spark, scratch_dir, monkeypatch):
     sync.sync_message_stream(spark, landing, table, f"{scratch_dir}/ckpt")
     assert sorted(r.msg_id for r in load_emails(spark, table).collect()) == ["m1", "m2"]
     assert not cached
+
+
+def test_batch_responses_of_one_file_are_unpacked_by_many_tasks(spark, scratch_dir):
+    table, landing, rejects = (f"{scratch_dir}/{n}" for n in ("emails", "landing", "rejects"))
+    golden_emails(spark, {"m1"}).write.parquet(table)
+    bodies = landed_messages(spark, golden_records({"m1", "m2"})).drop("landed_at")
+    good = F.struct(F.lit("200").alias("statusCode"), F.lit("OK").alias("statusMessage"), F.struct(*bodies.columns).alias("body"))
+    bad = F.struct(F.lit("404").alias("statusCode"), F.lit("Not Found").alias("statusMessage"), F.lit(None).alias("body"))
+    responses = bodies.crossJoin(spark.range(40).withColumnRenamed("id", "n")).select(
+        F.xxhash64("id", "n").alias("batch_id"), F.lit(T0).alias("received_at"), F.lit(1).cast("long").alias("errors"), F.array(good, bad).alias("parts")
+    )
+    responses.coalesce(1).write.parquet(landing)
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these partitions are tiny
+    try:
+        sync.sync_batch_response_stream(spark, landing, table, rejects, f"{scratch_dir}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert sorted(r.msg_id for r in load_emails(spark, table).collect()) == ["m1", "m2"]
+    found = sync.read_rejects(spark, rejects)
+    assert found.count() == found.select("batch_id").distinct().count() == responses.count()
+    assert found.select(F.input_file_name()).distinct().count() > 1
