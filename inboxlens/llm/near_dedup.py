@@ -64,13 +64,13 @@ def _frequent(documents: DataFrame, size: int, percent: int) -> np.ndarray:
     """A bitmap of fixed size that holds the shingles at the start of many documents.
 
     It decides the order of shingles and thus how selective the index is, never which
-    pairs the index finds.
+    pairs the index finds. So 40 bits tell shingles apart well enough, and shuffle less.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = [x[: 2 * ((100 - percent) * len(x) // percent) + 2] for x in _sets(batch.column("text"), size)]
-            keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *starts]))
+            keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *starts]) & np.uint64((1 << 40) - 1))
             opens = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
             yield pa.RecordBatch.from_arrays([pa.array(keys[opens].view(np.int64)), pa.array(np.diff(opens, append=len(keys)))], ["key", "n"])
 
@@ -122,12 +122,11 @@ def _full_sets(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _shared(entries: DataFrame, folder: str) -> DataFrame:
-    """Index entries of more than one class, with the number of documents that have them.
+    """Index entries of more than one class, with the number of classes that have them; ``entries`` hold each class once.
 
     Most entries belong to one class alone; a bitmap leaves them out before the join shuffles any.
     """
-    counts = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    counts.where("low != high").select("key", "n").write.parquet(folder)
+    entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").write.parquet(folder)
     counts = entries.sparkSession.read.parquet(folder)
     return maybe_in(entries, "key", counts.select("key")).join(counts, "key")
 
@@ -179,13 +178,18 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = saved(_prefixes(documents, size, percent), "prefixes")
-    first = saved(_shared(rows.select("class", F.explode("single").alias("key")), f"{folder}/first-counts"), "first-shingles")
+    # One document of each class is indexed. Only classes of several documents are shuffled for that.
+    indexed = rows.where(F.size("single") > 0).select("class", "single", "extended")
+    repeated = saved(indexed.groupBy("class").count().where("count > 1").select("class"), "repeated-classes")
+    once = saved(maybe_in(indexed, "class", repeated).dropDuplicates(["class"]), "repeated-prefixes")
+    indexed = surely_not_in(indexed, "class", repeated).unionByName(once)
+    first = saved(_shared(indexed.select("class", F.explode("single").alias("key")), f"{folder}/first-counts"), "first-shingles")
     crowded = first.where(F.col("n") > _RARE).select("class").distinct()
     prefix = F.concat("single", "extended")
     count = F.size(prefix) - 1
     neighbours = F.zip_with(F.slice(prefix, 1, count), F.slice(prefix, 2, count), lambda one, next: F.xxhash64(one, next))
-    pairs = maybe_in(rows.where(F.size("single") > 0), "class", crowded).select("class", F.explode(neighbours).alias("key"))
-    entries = saved(first.where(F.col("n") <= _RARE).unionByName(_shared(pairs, f"{folder}/pair-counts")).select("key", "class", "n").distinct(), "index")
+    pairs = maybe_in(indexed, "class", crowded).select("class", F.explode(neighbours).alias("key"))
+    entries = saved(first.where(F.col("n") <= _RARE).unionByName(_shared(pairs, f"{folder}/pair-counts")), "index")
 
     classes = saved(
         rows.where("class is not null")

@@ -90,6 +90,18 @@ def test_near_duplicates_match_brute_force(spark, odd_texts, size, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), smallest[i]) for i, s in sets.items()}
 
 
+def test_copies_are_indexed_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(near_dedup, "new_output_dir", lambda spark, job: f"{scratch_dir}/{job}")
+    rng = random.Random(9)
+    text = prose(rng, 150, 10_000)
+    texts = [*enumerate([text] * 40 + [text + " more"] * 40), (80, prose(rng, 150, 10_000))]
+    found = near_dedup.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 80 if i == 80 else 0 for i in range(81)}
+    shared = spark.read.parquet(f"{scratch_dir}/near-duplicates/first-shingles")
+    assert shared.count() == 2 * shared.select("key").distinct().count() > 0  # one for each text, not for each document
+    assert {r.n for r in shared.select("n").collect()} == {2}
+
+
 def test_near_duplicates_of_long_documents(spark):
     rng = random.Random(21)
     texts = []
