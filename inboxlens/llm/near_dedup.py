@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
 from inboxlens.llm.membership import bitmap_of, maybe_in, surely_not_in
-from inboxlens.llm.words import shingles, slices, split_words, unique
+from inboxlens.llm.words import in_parts, shingles, slices, split_words, unique
 from inboxlens.session import new_output_dir
 
 #: A shingle at the start of more documents than this is frequent.
@@ -84,7 +84,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             counts, classes, single, extended, sketches, longer = [], [], [], [], [], []
             for found in _sets(batch.column("text"), size):
                 apart = (100 - percent) * len(found) // percent  # most shingles that a similar set changes
@@ -113,7 +113,7 @@ def _full_sets(documents: DataFrame, size: int) -> DataFrame:
     """doc_id, class and all its shingles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = list(_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(_class, found), pa.int64()), _list(found)], ["doc_id", "class", "shingles"])
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.labelled import labelled_sample
@@ -120,25 +120,18 @@ def fit_toxicity(
     return train(found, targets, bits, alpha, beta, l1, l2, epochs)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) for every whole text; null and empty texts get the bias alone.
-
-    All columns are kept; an existing ``toxicity`` column is replaced. The model goes
-    to executors as a sparse list bounded by ``2 ** bits`` entries.
-    """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((model.buckets, model.weights))
+def _score(text: str, model: ToxicityModel) -> Column:
+    """Scores of a text column. Python gets this column alone and gives back only numbers; rows stay in Spark's memory."""
+    shared = SparkSession.active().sparkContext.broadcast((model.buckets, model.weights))
     bias, bits = model.bias, model.bits
-    source = documents.drop("toxicity")
-    schema = source.withColumn("toxicity", F.lit(0.0)).schema
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         buckets, weights = shared.value
         place = np.zeros(2**bits, np.int32)
         place[buckets] = np.arange(1, len(buckets) + 1)
-        for batch in batches:
-            total = np.full(batch.num_rows, bias)
-            for row, part in slices(batch.column("text")):
+        for texts in batches:
+            total = np.full(len(texts), bias)
+            for row, part in slices(texts):
                 words = split_words(part, NON_ALPHANUMERIC)
                 hits = []
                 for found, owner in feature_buckets(words, bits):
@@ -149,13 +142,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 owner, known = np.divmod(once, len(buckets) + 1)
                 if len(once):
                     total[row : row + len(part)] += np.bincount(owner, weights[known - 1], len(part))
-            scores = pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "toxicity"])
+            yield pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+    # A deterministic function would be computed again for each filter on its result.
+    return F.arrow_udf(score, "double").asNondeterministic()(text)
 
-    return source.mapInArrow(score, schema)
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``toxicity`` (0 to 1) for every whole text; null and empty texts get the bias alone.
+
+    All columns are kept; an existing ``toxicity`` column is replaced. The model goes
+    to executors as a sparse list bounded by ``2 ** bits`` entries.
+    """
+    return documents.drop("toxicity").withColumn("toxicity", _score("text", model))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents scored below ``threshold``, with their columns unchanged."""
-    scored = score_toxicity(documents.select("doc_id", "text", F.struct(*documents.columns).alias("row")), fit_toxicity(documents, labels))
-    return scored.where(F.col("toxicity") < threshold).select("row.*")
+    return documents.where(_score("text", fit_toxicity(documents, labels)) < threshold)

@@ -7,7 +7,7 @@ the column's buffer; no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +41,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of about ``max_bytes`` with their first row; a longer text is alone."""
     texts = pc.fill_null(texts, "")
     sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -53,6 +53,13 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.
         row = end
 
 
+def in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch in consecutive parts, cut as ``slices`` cuts its ``text``, so that what is made of a part stays small."""
+    for batch in batches:
+        for row, part in slices(batch.column("text")):
+            yield batch.slice(row, len(part))
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
     """Find and hash the words of every text; null counts as empty.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity, vectors, warc
 from inboxlens.llm.components import connected_components
-from inboxlens.llm.words import split_words
+from inboxlens.llm.words import in_parts, split_words
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, text string, lang string, row string, toxicity string, key string"
@@ -214,6 +214,25 @@ def test_classifiers_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, marks.limit(0)).columns == docs.columns
 
 
+def test_toxicity_sends_no_column_but_the_text_to_python(spark):
+    docs = documents(spark, [(1, "one"), (2, None)])
+    marks = spark.createDataFrame([], "doc_id long, toxic int")
+    harmless = toxicity.drop_toxic(docs, marks)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, marks))
+    for found in (harmless, scored.where("toxicity < 0.5")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"MapInArrow|ArrowEvalPython \[\w+\(text#\d+\)", plan) == [re.search(r"ArrowEvalPython \[\w+\(text#\d+\)", plan)[0]]
+    assert sorted(harmless.collect()) == sorted(docs.collect())
+
+
+def test_parts_of_batches_are_small_and_whole():
+    texts = ["x" * 300_000, None, "", "y" * 2_000_000, *["z" * 400_000] * 5]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    parts = list(in_parts([batch, batch.slice(0, 0)]))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert all(len(p) == 1 or sum(len(t or "") for t in p.column("text").to_pylist()) <= 1 << 20 for p in parts)
+
+
 def test_mixture_reaches_its_targets(spark):
     from tokenizers import Tokenizer
 
